@@ -28,11 +28,25 @@ def collect_bounded(df: DataFrame, limit: int = MAX_MAP_ENTRIES) -> list:
     return rows
 
 
+def sql_string(text: str) -> str:
+    """A SQL string literal for ``text`` (quotes and backslashes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def literal_map(pairs: list[tuple[str, str]]) -> Column:
-    """A constant ``map<string,string>`` column from (key, value) pairs."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in pairs for x in kv])
+    """A constant ``map<string,string>`` column from (key, value) pairs.
+
+    Built from one SQL expression, so the map costs one parse instead of a call per entry.
+    """
+    keys = ", ".join(sql_string(k) for k, _ in pairs)
+    values = ", ".join(sql_string(v) for _, v in pairs)
+    return F.expr(f"map_from_arrays(CAST(array({keys}) AS array<string>), CAST(array({values}) AS array<string>))")
+
+
+def literal_pairs(pairs: list[tuple[str, str]], first: str, second: str) -> Column:
+    """A constant array of (first, second) string structs, in the given order."""
+    items = ", ".join(f"named_struct('{first}', {sql_string(a)}, '{second}', {sql_string(b)})" for a, b in pairs)
+    return F.expr(f"CAST(array({items}) AS array<struct<{first}:string,{second}:string>>)")
 
 
 def dictionary_map(df: DataFrame, key: str, value: str, limit: int = MAX_MAP_ENTRIES) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ctrlab.functions import cleaners as C
-from ctrlab.functions.lookup import collect_bounded, dictionary_map, literal_map
+from ctrlab.functions.lookup import collect_bounded, literal_map, literal_pairs
 from ctrlab.schema import MISSING
 from ctrlab.sources.dictionaries import carrier_names
 
@@ -70,23 +70,54 @@ def fit_cleaning_params(df: DataFrame) -> CleaningParams:
         timestamp_present=int(row.get("timestamp_present", 0)))
 
 
-@dataclass
 class Dictionaries:
-    """Lookup maps built from the trimmed interest and carrier dictionaries."""
+    """Lookup maps built from the trimmed interest and carrier dictionaries.
 
-    interest_map: Column
-    carrier_map: Column
-    interest_rules: Column
+    The dictionaries are collected once after a size check (they are bounded by their
+    domains: an interest taxonomy, mobile carrier codes) and turned into constant map
+    expressions on demand.
+    """
+
+    def __init__(self, interest_pairs: list[tuple[str, str]], carrier_pairs: list[tuple[str, str]]):
+        self.interest_pairs = list(interest_pairs)
+        self.carrier_pairs = list(carrier_pairs)
+        self._cache: dict[str, Column] = {}
 
     @classmethod
     def from_tables(cls, interests: DataFrame, carriers: DataFrame) -> "Dictionaries":
-        """Build lookup maps from trimmed dictionary tables (size-checked)."""
+        """Build lookups from trimmed dictionary tables (size-checked)."""
         interest_rows = collect_bounded(interests.select("code", "label"))
-        return cls(
-            interest_map=literal_map([(r["code"], r["label"]) for r in interest_rows]),
-            carrier_map=dictionary_map(carrier_names(carriers), "code", "name"),
-            interest_rules=substring_rules(interest_rows),
-        )
+        carrier_rows = collect_bounded(carrier_names(carriers).select("code", "name"))
+        return cls([(r[0], r[1]) for r in interest_rows], [(r[0], r[1]) for r in carrier_rows])
+
+    def _get(self, name: str, build) -> Column:
+        if name not in self._cache:
+            self._cache[name] = build()
+        return self._cache[name]
+
+    @property
+    def interest_map(self) -> Column:
+        return self._get("interest_map", lambda: literal_map(self.interest_pairs))
+
+    @property
+    def carrier_map(self) -> Column:
+        return self._get("carrier_map", lambda: literal_map(self.carrier_pairs))
+
+    @property
+    def interest_rules(self) -> Column:
+        return self._get("interest_rules", lambda: substring_rules(self.interest_pairs))
+
+    @property
+    def interest_codes(self) -> list[str]:
+        return [c for c, _ in self.interest_pairs]
+
+    @property
+    def interest_labels(self) -> list[str]:
+        return sorted({lbl for _, lbl in self.interest_pairs})
+
+    @property
+    def carrier_codes(self) -> list[str]:
+        return [c for c, _ in self.carrier_pairs]
 
 
 def _rule_order(code: str) -> tuple:
@@ -99,12 +130,10 @@ def _rule_order(code: str) -> tuple:
         return (1, 0, 0, 0, code)
 
 
-def substring_rules(interest_rows) -> Column:
+def substring_rules(interest_pairs: list[tuple[str, str]]) -> Column:
     """Array of (code, label) structs in the historical replacement order."""
-    ordered = sorted(((r["code"], r["label"]) for r in interest_rows), key=lambda kv: _rule_order(kv[0]))
-    if not ordered:
-        return F.array().cast("array<struct<code:string,label:string>>")
-    return F.array(*[F.struct(F.lit(c).alias("code"), F.lit(lbl).alias("label")) for c, lbl in ordered])
+    ordered = sorted(interest_pairs, key=lambda kv: _rule_order(kv[0]))
+    return literal_pairs(ordered, "code", "label")
 
 
 # ---------------------------------------------------------------- single-column operators
