@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 def dedupe_requests(df: DataFrame, key: str = "request_id", order: str = "received_at") -> DataFrame:
     """One row per key: the copy with the smallest ``order`` value, all columns as stored.
 
+    Copies that tie on ``order`` but differ elsewhere are resolved by the smallest row (NULLs
+    first), so the result is deterministic.
+
     Implemented as ``min(struct(order, ...))`` per key: an associative aggregate, so Spark
     combines copies map-side.  Copies that tie on ``order`` are equal in every column, so
     the smallest struct is the earliest copy.
