@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from typing import Iterator
 
@@ -51,15 +52,40 @@ def clean_stream(stream: DataFrame, dicts: cl.Dictionaries, params: cl.CleaningP
 _STATE_SCHEMA = "seen boolean"
 
 
+def _order_key(value):
+    """Sort key matching Spark's ascending order: NULL first, NaN after every number."""
+    if value is None:
+        return (0,)
+    if isinstance(value, float):
+        return (1, 1, 0.0) if math.isnan(value) else (1, 0, value)
+    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
+        items = value.tolist() if hasattr(value, "tolist") else value
+        return (1, tuple(_order_key(None if _is_missing(v) else v) for v in items))
+    return (1, value)
+
+
+def _is_missing(value) -> bool:
+    return value is None or (not isinstance(value, float) and pd.isna(value) is True)
+
+
 def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest received copy of a request id the first time the id is seen."""
+    """Emit the earliest received copy of a request id the first time the id is seen.
+
+    Copies that tie on receipt time are resolved like the batch operator: the smallest row
+    in column order, NULLs first.
+    """
     frames = [b for b in batches if len(b)]
     if state.exists or not frames:
         return
     rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    first = rows.loc[[rows["received_at"].idxmin()]]
+    earliest = rows[rows["received_at"] == rows["received_at"].min()]
+    if len(earliest) > 1:
+        records = earliest.astype(object).where(earliest.notna(), None).to_dict("records")
+        cols = list(earliest.columns)
+        best = min(range(len(records)), key=lambda i: tuple(_order_key(records[i][c]) for c in cols))
+        earliest = earliest.iloc[[best]]
     state.update((True,))
-    yield first
+    yield earliest
 
 
 def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str, key: str = "request_id",
