@@ -68,34 +68,46 @@ def _is_missing(value) -> bool:
     return value is None or (not isinstance(value, float) and pd.isna(value) is True)
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest received copy of a request id the first time the id is seen.
+def _first_copy_of(double_cols: list[str]):
+    """State function keeping the first received copy of each request id.
 
-    Copies that tie on receipt time are resolved like the batch operator: the smallest row
-    in column order, NULLs first.
+    ``double_cols`` travel as exact text (Arrow would turn a pandas NaN into NULL); the
+    tie-break reads them back as numbers.
     """
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    earliest = rows[rows["received_at"] == rows["received_at"].min()]
-    if len(earliest) > 1:
-        records = earliest.astype(object).where(earliest.notna(), None).to_dict("records")
-        cols = list(earliest.columns)
-        best = min(range(len(records)), key=lambda i: tuple(_order_key(records[i][c]) for c in cols))
-        earliest = earliest.iloc[[best]]
-    state.update((True,))
-    yield earliest
+    def key_of(record, cols):
+        return tuple(_order_key(float(record[c]) if c in double_cols and record[c] is not None else record[c])
+                     for c in cols)
+
+    def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if state.exists or not frames:
+            return
+        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+        earliest = rows[rows["received_at"] == rows["received_at"].min()]
+        if len(earliest) > 1:
+            # Copies that tie on receipt time: the smallest row in column order, NULLs first.
+            records = earliest.astype(object).where(earliest.notna(), None).to_dict("records")
+            cols = list(earliest.columns)
+            best = min(range(len(records)), key=lambda i: key_of(records[i], cols))
+            earliest = earliest.iloc[[best]]
+        state.update((True,))
+        yield earliest
+
+    return first_copy
 
 
 def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str, key: str = "request_id",
                   once: bool = True):
     """Start a query that appends the first copy of every request id to ``out_path``."""
-    schema = stream.schema
-    deduped = stream.groupBy(key).applyInPandasWithState(
-        _first_copy, outputStructType=schema, stateStructType=_STATE_SCHEMA,
+    from pyspark.sql import types as T
+    doubles = [f.name for f in stream.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    carried = stream.select(*[F.col(c).cast("string").alias(c) if c in doubles else F.col(c) for c in stream.columns])
+    deduped = carried.groupBy(key).applyInPandasWithState(
+        _first_copy_of(doubles), outputStructType=carried.schema, stateStructType=_STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    writer = deduped.writeStream.format("parquet").outputMode("append").option("path", out_path)
+    restored = deduped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in doubles else F.col(f.name)
+                                for f in stream.schema.fields])
+    writer = restored.writeStream.format("parquet").outputMode("append").option("path", out_path)
     return _start(writer, checkpoint, once).start()
 
 
