@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
 from ctrlab.operators import cleaning as cl
@@ -170,10 +171,11 @@ def train_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                        model_path(spark, tables_dir))
 
 
-SCORE_EXPORT_SCHEMA = (
-    "request_id bigint, appOrSite string, bidfloor string, city string, exchange string, impid string, "
-    "interests string, media string, network string, os string, publisher string, size string, "
-    "timestamp string, type string, user string, probability double, prediction double")
+#: Columns of the prediction export: key, the fourteen cleaned inputs as text, probability, prediction.
+SCORE_EXPORT_SCHEMA = T.StructType(
+    [T.StructField("request_id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in MODEL_INPUTS]
+    + [T.StructField("probability", T.DoubleType()), T.StructField("prediction", T.DoubleType())])
 
 
 def score_lines(lines: DataFrame, model_dir: str, out_path: str, quarantine_path: str | None = None) -> DataFrame:
@@ -184,15 +186,17 @@ def score_lines(lines: DataFrame, model_dir: str, out_path: str, quarantine_path
     """
     spark = lines.sparkSession
     model = ClickModel.load(spark, model_dir)
-    parsed = rl.parse_lines(lines)
+    # Parse once into a staged table; the scored rows and the quarantine both read it.
+    staged_path = out_path.rstrip("/") + "_parsed"
+    write_table(rl.parse_lines(lines), staged_path)
+    parsed = spark.read.parquet(staged_path)
     requests = parsed.filter("_ok").select(*rl.REQUEST_COLUMNS)
     check_required(requests)
     scored = model.score(requests)
     write_csv(export_rows(scored), out_path)
     if quarantine_path:
         write_table(parsed.filter("not _ok").select("file_name", "line_no", "line"), quarantine_path)
-    from pyspark.sql.types import _parse_datatype_string
-    return read_csv(spark, out_path, _parse_datatype_string(SCORE_EXPORT_SCHEMA))
+    return read_csv(spark, out_path, SCORE_EXPORT_SCHEMA)
 
 
 def score_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
