@@ -75,8 +75,10 @@ def click_rate_by_carrier(df: DataFrame, dicts) -> DataFrame:
 
 def click_rate_by_hour(df: DataFrame) -> DataFrame:
     """Requests and click rate per UTC event date and hour."""
-    seconds = event_seconds(F.col("timestamp"))
-    out = (df.filter(seconds.isNotNull())
+    seconds = F.col("timestamp")
+    # A plain range predicate, so the scan can skip row groups.
+    usable = seconds.isNotNull() & (seconds <= F.lit(MAX_EPOCH_SECONDS))
+    out = (df.filter(usable)
            .groupBy(utc_date_of(seconds).alias("event_date"), utc_hour_of(seconds).alias("event_hour"))
            .agg(*_rate_aggs(click(df))))
     return _with_rate(out).select("event_date", "event_hour", "requests", "clicks", "click_rate")
