@@ -78,31 +78,70 @@ def _in_filter(found: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (found[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Positions of the windows that occur more than once, together for each document."""
-    columns = [[batch.column(k).to_numpy(zero_copy_only=False) for k in range(4)] for batch in batches]
+def _runs(start: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First index and length of the runs in which ``start`` goes up by one and the rest stays."""
+    if not len(start):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    breaks = start[1:] != start[:-1] + 1
+    for values in same:
+        breaks |= values[1:] != values[:-1]
+    first = np.flatnonzero(np.r_[True, breaks])
+    return first, np.diff(np.r_[first, len(start)])
+
+
+def _meeting_place(words: Words, hashes: np.ndarray, start: np.ndarray, window: int) -> np.ndarray:
+    """Least hash of the five-word runs inside each window: the same for equal windows, and mostly
+    the same for neighbouring ones."""
+    least = np.full(len(hashes) + window, np.iinfo(np.uint64).max)
+    runs, first = words.windows(hashes, 5)
+    least[first] = runs
+    reach, width = 1, window - 4
+    while 2 * reach <= width:
+        least[:-reach] = np.minimum(least[:-reach], least[reach:])
+        reach *= 2
+    return np.minimum(least[start], least[start + width - reach])
+
+
+def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of windows that occur more than once, together for each document.
+
+    A span is the position of its first window in the upper half of a number, its length below.
+    """
+    columns: list[list[np.ndarray]] = []
+    known: list[list[np.ndarray]] = []
+    for batch in batches:
+        row_key, position, length = (batch.column(name).to_numpy() for name in ("_row_key", "position", "length"))
+        values = batch.column("values")
+        sizes = pc.binary_length(values).to_numpy() // 8
+        known.append([x[sizes == 0] for x in (row_key, position, length)])
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        columns.append([np.frombuffer(b"".join(values.to_pylist()), np.uint64), row_key[row], position[row] + place])
     if not columns:
         return
-    value, row_key, position, known = (np.concatenate(x) for x in zip(*columns))
+    value, row_key, position = (np.concatenate(x) for x in zip(*columns))
     del columns
     order = np.argsort(value)
     same = value[order[1:]] == value[order[:-1]]
-    again = known.copy()
+    again = np.zeros(len(value), dtype=bool)
     again[order[1:][same]] = again[order[:-1][same]] = True
     row_key, position = row_key[again], position[again]
+    first, length = _runs(position, row_key)
+    row_key, position, length = (
+        np.concatenate([mine, *theirs]) for mine, theirs in zip((row_key[first], position[first], length), zip(*known)))
     order = np.argsort(row_key, kind="stable")
-    row_key, position = row_key[order], position[order]
+    row_key, span = row_key[order], (position[order] << 32) + length[order]
     starts = np.flatnonzero(np.r_[True, row_key[1:] != row_key[:-1]][:len(row_key)])
     ends = np.r_[starts, len(row_key)].astype(np.int32)
     for at in range(0, len(starts), 10_000):
         part = ends[at:at + 10_001]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(row_key[part[:-1]]), pa.ListArray.from_arrays(part - part[0], pa.array(position[part[0]:part[-1]]))],
-            names=["_row_key", "positions"])
+            [pa.array(row_key[part[:-1]]), pa.ListArray.from_arrays(part - part[0], pa.array(span[part[0]:part[-1]]))],
+            names=["_row_key", "spans"])
 
 
 def repeated_windows(docs: DataFrame, text: str, window: int) -> DataFrame:
-    """First words of all windows that also start elsewhere: (_row_key, _positions)."""
+    """Spans of windows that also start elsewhere: (_row_key, _spans)."""
     anchor_filter = docs.sparkSession.sparkContext.broadcast(repeated_anchor_filter(docs, text, window))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,25 +156,33 @@ def repeated_windows(docs: DataFrame, text: str, window: int) -> DataFrame:
                 values, start = words.windows(hashes, window)
                 candidate = near[start + PERIOD] > near[start]
                 values, start = values[candidate], start[candidate]
+                meet = _meeting_place(words, hashes, start, window).view(np.int64)
                 row = words.row[start]
                 count = words.per_row(words.row)
-                position = (start - (np.cumsum(count) - count)[row]).astype(np.int32)
+                position = start - (np.cumsum(count) - count)[row]
                 row_key = part.column("_row_key").to_numpy()[row]
-                # What repeats within this slice is settled; one of each tells the other tasks.
                 _, which, inverse, times = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
-                settled = times[inverse] > 1
-                settled[which] = False
-                yield pa.RecordBatch.from_pydict({
-                    "value": np.where(settled, row_key, values.view(np.int64)), "_row_key": row_key, "position": position,
-                    "known": settled})
-                both = which[times > 1]
-                yield pa.RecordBatch.from_pydict({
-                    "value": row_key[both], "_row_key": row_key[both], "position": position[both],
-                    "known": np.ones(len(both), dtype=bool)})
-
-    found = (docs.select("_row_key", text).mapInArrow(run, "value long, _row_key long, position int, known boolean")
-             .repartition("value").mapInArrow(_repeated_windows, "_row_key long, positions array<int>"))
-    return found.groupBy("_row_key").agg(F.flatten(F.collect_list("positions")).alias("_positions"))
+                # What repeats within this slice is known to; one of each tells the other tasks.
+                known = np.flatnonzero(times[inverse] > 1)
+                at, length = _runs(position[known], row[known])
+                at = known[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row_key[at]), pa.array(row_key[at]), pa.array(position[at]), pa.array(length),
+                     pa.array([b""] * len(at), pa.binary())], names=names)
+                which = np.sort(which)
+                at, length = _runs(position[which], row[which], meet[which])
+                sent = values[which].tobytes()
+                sent = [sent[8 * a:8 * (a + n)] for a, n in zip(at, length)]
+                at = which[at]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(meet[at]), pa.array(row_key[at]), pa.array(position[at]), pa.array(length),
+                     pa.array(sent, pa.binary())], names=names)
+
+    names = ["meet", "_row_key", "position", "length", "values"]
+    found = (docs.select("_row_key", text)
+             .mapInArrow(run, "meet long, _row_key long, position long, length long, values binary")
+             .repartition("meet").mapInArrow(_repeated_spans, "_row_key long, spans array<long>"))
+    return found.groupBy("_row_key").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = 50) -> DataFrame:
@@ -149,19 +196,20 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     if window < PERIOD + 4:
         raise ValueError(f"a window takes at least {PERIOD + 4} words")
     keyed = docs.withColumn("_row_key", F.xxhash64(doc_id, text))
-    found = repeated_windows(keyed, text, window).select(F.col("_row_key").alias("_key"), "_positions")
+    found = repeated_windows(keyed, text, window).select(F.col("_row_key").alias("_key"), "_spans")
     joined = keyed.join(found, F.col("_row_key") == F.col("_key"), "left").drop("_key", "_row_key")
 
     def compute(part: pa.RecordBatch) -> list:
         words = Words(part.column(text))
         count = words.per_row(words.row)
         begin = np.cumsum(count) - count
-        positions = part.column("_positions")
-        at = pc.list_parent_indices(positions).to_numpy()
-        start = begin[at] + positions.flatten().to_numpy()
+        spans = part.column("_spans")
+        at = pc.list_parent_indices(spans).to_numpy()
+        span = spans.flatten().to_numpy()
+        start = begin[at] + (span >> 32)
         covers = np.zeros(len(words.row) + 1, np.int64)
         np.add.at(covers, start, 1)
-        np.add.at(covers, start + window, -1)
+        np.add.at(covers, start + (span & 0xFFFFFFFF) + window - 1, -1)
         kept = np.cumsum(covers)[:-1] == 0
         length = (words.ends - words.starts + 1)[kept]
         after = np.cumsum(length)
@@ -176,4 +224,4 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
 
     return with_text_columns(joined, text, [
         StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())],
-        compute).drop("_positions")
+        compute).drop("_spans")
