@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrlab.llm.components import connected_components
-from ctrlab.llm.tables import stored
+from ctrlab.llm.tables import broadcast_if_small, stored
 from ctrlab.llm.text import Words, mix, slices
 
 #: A shingle in more than one of this many documents is common.  At most this many times the
 #: mean number of shingles of a document are, which bounds the broadcast list.
 COMMON = 1000
 SKETCH_LONGS = 8
+#: Larger sets also have a sketch of about one bit for each shingle.
+LARGE_SET = 1000
 
 
 class ShingleSets:
@@ -66,6 +68,27 @@ class ShingleSets:
         return mix(sums[self.start + length] - sums[self.start] + self.size.astype(np.uint64)).view(np.int64)
 
 
+    def large_sketches(self) -> list[bytes]:
+        """Parity of the number of shingles in each of a power of two of classes, for large sets."""
+        made = []
+        for start, size in zip(self.start, self.size):
+            if size < LARGE_SET:
+                made.append(b"")
+                continue
+            classes = 1 << int(size).bit_length()
+            place = (self.token[start:start + size] % np.uint64(classes)).astype(np.int64)
+            made.append(np.packbits(np.bincount(place, minlength=classes) % 2 == 1).tobytes())
+        return made
+
+
+def _differing_bits(x: bytes, y: bytes) -> int:
+    """In how many classes two sketches differ; the longer one is folded to the other's classes."""
+    a, b = (np.frombuffer(s, np.uint8) for s in sorted((x, y), key=len))
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _prefix(size: np.ndarray, percent: int) -> np.ndarray:
     """How many first shingles two similar sets cannot both avoid sharing."""
     return np.where(size > 0, size - (percent * size + 99) // 100 + 1, 0)
@@ -128,8 +151,9 @@ def near_copy_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), part.column("row_key"), pa.array(sets.size), pa.array(sets.key(sets.size)),
                     pa.array(sets.key(_prefix(sets.size, percent))),
-                    pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * SKETCH_LONGS, pa.array(sketch))],
-                    names=["id", "row_key", "size", "set", "grp", "sketch"])
+                    pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * SKETCH_LONGS, pa.array(sketch)),
+                    pa.array(sets.large_sketches(), pa.binary())],
+                    names=["id", "row_key", "size", "set", "grp", "sketch", "large_sketch"])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,10 +168,10 @@ def near_copy_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     id_type = docs.schema[doc_id].dataType.simpleString()
     keyed = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id, text).alias("row_key"), F.col(text).alias(text))
     described = stored(keyed.mapInArrow(
-        describe, f"id {id_type}, row_key long, size long, set long, grp long, sketch array<long>"))
+        describe, f"id {id_type}, row_key long, size long, set long, grp long, sketch array<long>, large_sketch binary"))
     sets = stored(described.where("size > 0").groupBy("set").agg(
         F.min("id").alias("id"), F.min("row_key").alias("row_key"), F.first("size").alias("size"),
-        F.first("grp").alias("grp"), F.first("sketch").alias("sketch")))
+        F.first("grp").alias("grp"), F.first("sketch").alias("sketch"), F.first("large_sketch").alias("large_sketch")))
     met = stored(docs.select(text).mapInArrow(prefixes, "token long, grp long").repartition("token")
                  .mapInArrow(_meetings, "token long, grp long, next long, several boolean"))
 
@@ -160,7 +184,7 @@ def near_copy_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     pairs = (pairs.join(sets.select(F.col("set").alias("a"), F.struct("size", "sketch").alias("x")), "a")
              .join(sets.select(F.col("set").alias("b"), F.struct("size", "sketch").alias("y")), "b")
              .where(_alike(percent)).select("a", "b"))
-    links = verified_links(keyed, text, sets, stored(pairs), words, percent)
+    links = verified_links(keyed, text, sets, pairs, words, percent)
     roots = connected_components(links)
 
     # Second comparison: whatever met but is still in different components.
@@ -172,7 +196,7 @@ def near_copy_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     rest = (crowds.alias("x").join(crowds.alias("y"), (F.col("x.at") == F.col("y.at")) & (F.col("x.set") < F.col("y.set"))
                                    & (F.col("x.root") != F.col("y.root")) & _alike(percent))
             .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")).distinct())
-    more = verified_links(keyed, text, sets, stored(rest), words, percent)
+    more = verified_links(keyed, text, sets, rest, words, percent)
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 
@@ -215,7 +239,8 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def verified_links(keyed: DataFrame, text: str, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose exact similarity reaches the threshold.
 
-    The shingles are made again from one text of each set, for the sets in question only.
+    Large sets are first compared by sketch.  The shingles are then made again from one text of
+    each set still in question.
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,8 +261,18 @@ def verified_links(keyed: DataFrame, text: str, sets: DataFrame, pairs: DataFram
                 linked.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    wanted = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("set", "row_key")
-    made = stored(keyed.join(wanted, "row_key").dropDuplicates(["set"]).select("set", text)
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(name).to_pylist() for name in ("x", "y", "total")))
+            able = [not x or not y or (100 + percent) * _differing_bits(x, y) <= (100 - percent) * total for x, y, total in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(able, pa.bool_()))
+
+    pairs = stored(pairs.join(sets.select(F.col("set").alias("a"), F.col("large_sketch").alias("x"), F.col("size").alias("_n")), "a")
+                   .join(sets.select(F.col("set").alias("b"), F.col("large_sketch").alias("y"), "size"), "b")
+                   .select("a", "b", "x", "y", (F.col("_n") + F.col("size")).alias("total"))
+                   .mapInArrow(possible, "a long, b long"))
+    wanted = stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("set", "row_key"))
+    made = stored(keyed.join(broadcast_if_small(wanted), "row_key").dropDuplicates(["set"]).select("set", text)
                   .mapInArrow(shingles, "set long, shingles binary"))
     return stored(pairs.join(made.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
                   .join(made.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b")

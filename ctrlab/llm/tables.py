@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ctrlab.session import ensure_checkpoint_dir
 
@@ -24,3 +25,11 @@ def bounded_table(df: DataFrame, most: int) -> DataFrame:
     if len(rows) > most:
         raise ValueError(f"expected at most {most} rows of {df.columns}")
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def broadcast_if_small(df: DataFrame, most: int = 500_000) -> DataFrame:
+    """``df``, a stored table of a few numbers a row, to be broadcast if it has few rows.
+
+    With more rows it takes part in a join like any other table.
+    """
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
