@@ -239,27 +239,20 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def verified_links(keyed: DataFrame, text: str, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of sets whose exact similarity reaches the threshold.
 
-    Large sets are first compared by sketch.  The shingles are then made again from one text of
-    each set still in question.
+    Large sets are first compared by sketch.  One text of each set still in question is then sent
+    to its partners, as a text takes less room than its shingles.
     """
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                made = ShingleSets(part.column(text), words, np.zeros(0))
-                tokens = np.split(made.token, made.start[1:])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("set"), pa.array([x.tobytes() for x in tokens], pa.binary())], names=["set", "shingles"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            for part in slices(batch, "x"):
+                x, y = (ShingleSets(part.column(name), words, np.zeros(0)) for name in ("x", "y"))
+                linked = []
+                for mine, theirs in zip(np.split(x.token, x.start[1:]), np.split(y.token, y.start[1:])):
+                    both = np.sort(np.concatenate([mine, theirs]))
+                    shared = int((both[1:] == both[:-1]).sum())
+                    linked.append(100 * shared >= percent * (len(both) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,11 +265,10 @@ def verified_links(keyed: DataFrame, text: str, sets: DataFrame, pairs: DataFram
                    .select("a", "b", "x", "y", (F.col("_n") + F.col("size")).alias("total"))
                    .mapInArrow(possible, "a long, b long"))
     wanted = stored(sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set").select("set", "row_key"))
-    made = stored(keyed.join(broadcast_if_small(wanted), "row_key").dropDuplicates(["set"]).select("set", text)
-                  .mapInArrow(shingles, "set long, shingles binary"))
-    return stored(pairs.join(made.select(F.col("set").alias("a"), F.col("shingles").alias("x")), "a")
-                  .join(made.select(F.col("set").alias("b"), F.col("shingles").alias("y")), "b")
-                  .mapInArrow(compare, "a long, b long"))
+    texts = stored(keyed.join(broadcast_if_small(wanted), "row_key").dropDuplicates(["set"]).select("set", text))
+    return stored(pairs.join(texts.select(F.col("set").alias("a"), F.col(text).alias("x")), "a")
+                  .join(texts.select(F.col("set").alias("b"), F.col(text).alias("y")), "b")
+                  .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
