@@ -30,6 +30,11 @@ VALID_TYPES = [1.0, 2.0, 3.0, 4.0]
 CARRIER_ALIASES = {"208-1": "208-01"}
 
 
+def strip_whitespace(col: Column) -> Column:
+    """The text without leading and trailing white space (spaces, tabs, line ends)."""
+    return F.btrim(col, F.lit(" \t\n\r\f\v"))
+
+
 def fill_missing(col: Column) -> Column:
     """NULL becomes the 'no-value' marker; every other value is kept exactly."""
     return F.coalesce(col, F.lit(MISSING))
@@ -54,7 +59,9 @@ def format_size(col: Column) -> Column:
 
 def clean_type(col: Column) -> Column:
     """Placement type as a double: 1 to 4 kept, everything else (0, 5, text, NULL) -1.0."""
-    value = F.trim(col.cast("string")).try_cast("double")
+    text = strip_whitespace(col.cast("string"))
+    # A cast alone would also read "1d", "2f" and hexadecimal numbers.
+    value = F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), text.try_cast("double"))
     return F.when(value.isin(*VALID_TYPES), value).otherwise(F.lit(-1.0))
 
 
@@ -81,7 +88,7 @@ def decode_interest_list(col: Column, interest_map: Column) -> Column:
     repeats are kept; tokens are joined with ',' again.  NULL becomes 'no-value'.
     """
     tokens = F.split(col, ",", -1)
-    decoded = F.transform(tokens, lambda t: F.coalesce(lookup(interest_map, F.trim(t)), F.trim(t)))
+    decoded = F.transform(tokens, lambda t: F.coalesce(lookup(interest_map, strip_whitespace(t)), strip_whitespace(t)))
     return fill_missing(F.array_join(decoded, ","))
 
 

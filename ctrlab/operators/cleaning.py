@@ -54,9 +54,15 @@ def cleaning_stats(df: DataFrame) -> DataFrame:
         aggs += [F.count(present).alias("bidfloor_present"),
                  F.coalesce(F.avg(present), F.lit(0.0)).alias("bidfloor_mean")]
     if "timestamp" in df.columns:
-        ts_mean = F.avg(F.col("timestamp").cast("decimal(38,0)"))
+        # Rounded from the exact sum: an average would be cut to a few decimals first.
+        total = F.sum(F.col("timestamp").cast("decimal(20,0)")).cast("decimal(38,0)")
+        present_ts = F.nullif(F.count("timestamp"), F.lit(0)).cast("decimal(20,0)")
+        rest = F.pmod(total, present_ts)
+        whole = ((total - rest) / present_ts).cast("decimal(20,0)")
+        up = (2 * rest > present_ts) | ((2 * rest == present_ts) & (F.pmod(whole, F.lit(2)) == 1))
+        ts_mean = whole + F.when(up, 1).otherwise(0)
         aggs += [F.count("timestamp").alias("timestamp_present"),
-                 F.coalesce(F.bround(ts_mean, 0).cast("double"), F.lit(0.0)).alias("timestamp_mean")]
+                 F.coalesce(ts_mean.cast("double"), F.lit(0.0)).alias("timestamp_mean")]
     return df.agg(*aggs)
 
 

@@ -6,13 +6,15 @@ built with a single aggregation over the features in long form and a distributed
 ranking, and it is saved with the model, so no vocabulary is ever held on the driver: an
 id-like feature (impression ids, users) can have as many values as there are rows.
 
-Indexing joins each feature with its part of the vocabulary.  A part whose size is known
-to be below ``BROADCAST_MAX_VALUES`` is broadcast; larger parts use a shuffle join, where
-adaptive execution splits keys that hold a large share of the rows.
+Indexing joins each feature with its part of the vocabulary.  A part of at most
+``BROADCAST_MAX_BYTES`` is broadcast; larger parts use a shuffle join, where adaptive execution
+splits keys that hold a large share of the rows.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -21,8 +23,17 @@ from pyspark.sql import functions as F
 from ctrlab.operators.ranking import dense_positions
 from ctrlab.schema import FEATURE_COLUMNS, TEXT_FEATURES
 
-#: Largest vocabulary part (values) that is broadcast to every task for indexing.
-BROADCAST_MAX_VALUES = 1_000_000
+#: Largest vocabulary part, in bytes of values and indexes, that is broadcast for indexing.
+BROADCAST_MAX_BYTES = 64_000_000
+#: Bytes of a joined row besides its value.
+_ROW_BYTES = 32
+
+
+class VocabularySize(NamedTuple):
+    """Number of values of a feature and the bytes they take in a join."""
+
+    values: int
+    bytes: int
 
 
 def build_vocabulary(df: DataFrame, features: list[str] = TEXT_FEATURES) -> DataFrame:
@@ -36,24 +47,26 @@ def build_vocabulary(df: DataFrame, features: list[str] = TEXT_FEATURES) -> Data
     return ranked.select("feature", "value", "row_count", F.col("value_index").cast("bigint"))
 
 
-def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, int]:
-    """Number of values per feature (one small aggregation)."""
-    return {r["feature"]: int(r["n"]) for r in vocabulary.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, VocabularySize]:
+    """Size of each feature's part (one small aggregation)."""
+    measured = vocabulary.groupBy("feature").agg(
+        F.count(F.lit(1)), F.sum(F.coalesce(F.octet_length("value"), F.lit(0)) + _ROW_BYTES))
+    return {feature: VocabularySize(int(n), int(size)) for feature, n, size in measured.collect()}
 
 
-def index_categoricals(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, int],
+def index_categoricals(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, VocabularySize],
                        features: list[str] = TEXT_FEATURES) -> DataFrame:
     """Add ``<feature>index`` (double) to ``df``: the value's index, or the vocabulary size
     for a value the vocabulary has never seen."""
     out = df
     for f in features:
-        size = int(sizes.get(f, 0))
+        size = sizes.get(f, VocabularySize(0, 0))
         part = vocabulary.filter(F.col("feature") == f).select(
             F.col("value").alias(f"_v_{f}"), F.col("value_index").cast("double").alias(f"_i_{f}"))
-        if size <= BROADCAST_MAX_VALUES:
+        if size.bytes <= BROADCAST_MAX_BYTES:
             part = F.broadcast(part)
         out = (out.join(part, out[f].cast("string") == F.col(f"_v_{f}"), "left")
-               .withColumn(f"{f}index", F.coalesce(F.col(f"_i_{f}"), F.lit(float(size))))
+               .withColumn(f"{f}index", F.coalesce(F.col(f"_i_{f}"), F.lit(float(size.values))))
                .drop(f"_v_{f}", f"_i_{f}"))
     return out
 

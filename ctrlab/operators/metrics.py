@@ -76,14 +76,26 @@ def f1_by_threshold(curve: DataFrame) -> DataFrame:
                         .cast("double").alias("f1"))
 
 
+def with_rates(curve: DataFrame) -> DataFrame:
+    """``curve`` (with ``P``) with precision, recall and f1 beside the counts."""
+    tp, fp, positives = F.col("tp"), F.col("fp"), F.col("P")
+    return curve.select("*", (tp / (tp + fp)).alias("precision"),
+                        F.coalesce(F.try_divide(tp, positives), F.lit(0.0)).alias("recall"),
+                        F.coalesce(F.try_divide(2 * tp, tp + fp + positives), F.lit(0.0)).alias("f1"))
+
+
 def area_under_roc(pairs: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """:func:`area_under_curve` of the pairs' threshold curve."""
+    return area_under_curve(threshold_counts(pairs, score, label))
+
+
+def area_under_curve(curve: DataFrame) -> DataFrame:
     """Trapezoidal area under the ROC curve through every distinct threshold.
 
     Each threshold adds ``neg * (tp - pos / 2)``: the negatives at that score times the
     positives ranked above them, ties counting one half.  Dividing by P * N gives the area.
     One row (auc, positives, negatives); auc is NULL without both classes.
     """
-    curve = threshold_counts(pairs, score, label)
     agg = curve.agg(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_area"),
                     F.sum("pos").cast("bigint").alias("positives"), F.sum("neg").cast("bigint").alias("negatives"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),

@@ -16,7 +16,9 @@ and the model, never on the batch it arrives in.
 from __future__ import annotations
 
 import json
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +29,7 @@ from pyspark.storagelevel import StorageLevel
 from ctrlab.operators import cleaning as cl
 from ctrlab.operators import features as ft
 from ctrlab.schema import FEATURE_COLUMNS, TEXT_FEATURES
+from ctrlab.session import run_tag
 
 #: Classifier settings: at most 10 iterations, tolerance 0.01, no regularisation,
 #: internal standardisation, threshold 0.5.
@@ -35,7 +38,7 @@ CLASSIFIER_PARAMS = dict(maxIter=10, tol=0.01, regParam=0.0, elasticNetParam=0.0
 
 
 class ModelNotFoundError(FileNotFoundError):
-    """Raised when a model folder is missing or incomplete."""
+    """Raised when no model has been saved in a folder."""
 
 
 def feature_names(scaled_copy: bool = True) -> list[str]:
@@ -48,7 +51,7 @@ class ClickModel:
     """A fitted click model; see the module documentation for its parts."""
 
     def __init__(self, params: cl.CleaningParams, dicts: cl.Dictionaries, vocabulary: DataFrame,
-                 sizes: dict[str, int], stages: PipelineModel, scaled_copy: bool = True):
+                 sizes: dict[str, ft.VocabularySize], stages: PipelineModel, scaled_copy: bool = True):
         self.params = params
         self.dicts = dicts
         self.vocabulary = vocabulary
@@ -117,33 +120,46 @@ class ClickModel:
     # ------------------------------------------------------------ persistence
 
     def save(self, path: str) -> None:
-        """Write every part of the model under ``path``, replacing an earlier model."""
+        """Write the model as a new version under ``path``.
+
+        The metadata comes last and makes the version count, so a save that stops midway leaves
+        the model saved before it in use.
+        """
         spark = self.vocabulary.sparkSession
-        meta = {"params": json.loads(self.params.to_json()), "sizes": self.sizes,
-                "scaled_copy": self.scaled_copy, "features": feature_names(self.scaled_copy),
-                "text_features": TEXT_FEATURES}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1) \
-            .write.mode("overwrite").text(f"{path}/metadata")
+        version = f"{path}/versions/{run_tag()}"
         spark.createDataFrame(self.dicts.interest_pairs, "code string, label string") \
-            .write.mode("overwrite").parquet(f"{path}/dictionaries/interests")
+            .write.parquet(f"{version}/dictionaries/interests")
         spark.createDataFrame(self.dicts.carrier_pairs, "code string, name string") \
-            .write.mode("overwrite").parquet(f"{path}/dictionaries/carriers")
-        self.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
-        self.stages.write().overwrite().save(f"{path}/stages")
+            .write.parquet(f"{version}/dictionaries/carriers")
+        self.vocabulary.write.parquet(f"{version}/vocabulary")
+        self.stages.write().save(f"{version}/stages")
+        meta = {"params": json.loads(self.params.to_json()), "sizes": self.sizes,
+                "scaled_copy": self.scaled_copy, "features": feature_names(self.scaled_copy),
+                "text_features": TEXT_FEATURES, "saved_at": time.time_ns(), "folder": version}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{version}/metadata")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClickModel":
-        """Read a model saved by :meth:`save`; fails clearly when it is absent."""
+        """Read the last model saved under ``path``; :class:`ModelNotFoundError` if there is none.
+
+        Any other failure to read it is raised as it is.
+        """
         try:
-            meta = json.loads(spark.read.text(f"{path}/metadata").first()["value"])
-        except Exception as exc:
-            raise ModelNotFoundError(f"no click model at {path}: {exc.__class__.__name__}") from None
-        interests = [(r[0], r[1]) for r in spark.read.parquet(f"{path}/dictionaries/interests").collect()]
-        carriers = [(r[0], r[1]) for r in spark.read.parquet(f"{path}/dictionaries/carriers").collect()]
-        vocabulary = spark.read.parquet(f"{path}/vocabulary")
-        stages = PipelineModel.load(f"{path}/stages")
+            saved = spark.read.text(f"{path}/versions/*/metadata").collect()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            saved = []
+        if not saved:
+            raise ModelNotFoundError(f"no click model at {path}")
+        meta = max((json.loads(row["value"]) for row in saved), key=lambda m: m["saved_at"])
+        version = meta["folder"]
+        interests = [(r[0], r[1]) for r in spark.read.parquet(f"{version}/dictionaries/interests").collect()]
+        carriers = [(r[0], r[1]) for r in spark.read.parquet(f"{version}/dictionaries/carriers").collect()]
+        vocabulary = spark.read.parquet(f"{version}/vocabulary")
+        stages = PipelineModel.load(f"{version}/stages")
         return cls(cl.CleaningParams(**meta["params"]), cl.Dictionaries(interests, carriers), vocabulary,
-                   {k: int(v) for k, v in meta["sizes"].items()}, stages, bool(meta["scaled_copy"]))
+                   {k: ft.VocabularySize(*v) for k, v in meta["sizes"].items()}, stages, bool(meta["scaled_copy"]))
 
 
 def required_columns() -> list[str]:

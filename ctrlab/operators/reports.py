@@ -50,7 +50,7 @@ def utc_hour_of(seconds: Column) -> Column:
 
 def interest_tokens(text: Column) -> Column:
     """Non-empty trimmed tokens of a comma-separated list."""
-    return F.filter(F.transform(F.split(text, ",", -1), lambda t: F.trim(t)), lambda t: t != F.lit(""))
+    return F.filter(F.transform(F.split(text, ",", -1), C.strip_whitespace), lambda t: t != F.lit(""))
 
 
 # ------------------------------------------------------------------ click rates
@@ -181,24 +181,17 @@ def late_arrival_report(df: DataFrame, late_seconds: int = 3600) -> DataFrame:
                  F.floor(F.max(lag_micros) / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds")))
 
 
-def approx_distinct_users_by_publisher(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_users_by_publisher(df: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Rows and estimated distinct users per publisher (never above the rows).
 
-    Large publishers use a HyperLogLog++ sketch: a fixed-size buffer per group, merged
-    map-side, so a dominant publisher costs no distinct shuffle of its (publisher, user)
-    pairs.  Spark's sketch has no exact small-cardinality mode, so one register collision
-    in a group of a dozen users is already an 8% error; publishers with fewer than
-    ``exact_below`` rows are therefore counted exactly, from their rows only (bounded groups).
+    A HyperLogLog sketch of bounded size per publisher is merged map-side, so a dominant
+    publisher costs no distinct shuffle of its users.  The sketch counts small groups almost
+    exactly, so one method serves publishers of every size.
     """
-    rows = df.filter(F.col("publisher").isNotNull()).select("publisher", "user")
-    sketched = rows.groupBy("publisher").agg(F.count(F.lit(1)).alias("requests"),
-                                             F.approx_count_distinct("user", rsd).alias("_sketch"))
-    small = sketched.filter(F.col("requests") < F.lit(exact_below)).select("publisher")
-    exact = (rows.join(small, "publisher", "left_semi").groupBy("publisher")
-             .agg(F.count_distinct("user").alias("_exact")))
-    out = sketched.join(exact, "publisher", "left")
-    users = F.coalesce(F.col("_exact"), F.least(F.col("_sketch"), F.col("requests")))
-    return out.select("publisher", "requests", users.alias("approx_users"))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user", F.lit(log2_buckets)))
+    counted = df.filter(F.col("publisher").isNotNull()).groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("requests"), users.alias("_users"))
+    return counted.select("publisher", "requests", F.least("_users", "requests").alias("approx_users"))
 
 
 def approx_bidfloor_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:

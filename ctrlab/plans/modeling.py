@@ -35,9 +35,9 @@ def model_path(spark: SparkSession, tables_dir: str, name: str = "click_model")
 
 # ------------------------------------------------------------------ features on all cleaned rows
 
-def _cleaned_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _cleaned_all(spark: SparkSession, tables_dir: str, params: cl.CleaningParams | None = None) -> DataFrame:
     raw = read_bid_requests(spark, tables_dir)
-    return cl.clean_requests(raw, dictionaries(spark, tables_dir))
+    return cl.clean_requests(raw, dictionaries(spark, tables_dir), params)
 
 
 def _indexed_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,23 +81,32 @@ def combine_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ model on the training side
 
-def _labelled_split(spark: SparkSession, tables_dir: str):
-    """Cleaned requests (means of the whole log) with encoded labels, split into train and test."""
-    cleaned = cl.encode_label(_cleaned_all(spark, tables_dir))
+def _labelled_split(spark: SparkSession, tables_dir: str, params: cl.CleaningParams):
+    """Cleaned requests with encoded labels, split into train and test."""
+    cleaned = cl.encode_label(_cleaned_all(spark, tables_dir, params))
     return sp.random_split(cleaned, SPLIT_WEIGHTS, SPLIT_SEED, key="request_id")
 
 
-def _fit_on_train(spark: SparkSession, tables_dir: str):
-    train, test = _labelled_split(spark, tables_dir)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    model = ClickModel.fit(train, dictionaries(spark, tables_dir), cl.CleaningParams())
-    return model, train, test
+def _fit_and_save(spark: SparkSession, tables_dir: str) -> tuple[ClickModel, DataFrame]:
+    """Fit on the training side, cleaned with the means of the whole log, and save the model."""
+    params = cl.fit_cleaning_params(read_bid_requests(spark, tables_dir).select("bidfloor", "timestamp"))
+    train = _labelled_split(spark, tables_dir, params)[0]
+    model = ClickModel.fit(train, dictionaries(spark, tables_dir), params)
+    model.save(model_path(spark, tables_dir, "fit_click_model"))
+    return model, train
+
+
+def _fitted_model(spark: SparkSession, tables_dir: str) -> ClickModel:
+    """The model that :func:`fit_click_model` saved for these tables, fitted now if there is none."""
+    try:
+        return ClickModel.load(spark, model_path(spark, tables_dir, "fit_click_model"))
+    except ModelNotFoundError:
+        return _fit_and_save(spark, tables_dir)[0]
 
 
 def fit_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model on the training side of the cleaned log; report rows, width and training AUC."""
-    model, train, _ = _fit_on_train(spark, tables_dir)
-    model.save(model_path(spark, tables_dir, "fit_click_model"))
+    model, train = _fit_and_save(spark, tables_dir)
     scored = model.score_cleaned(train)
     auc = mt.area_under_roc(scored.select(F.col("margin").alias("score"), "label")).first()["auc"]
     rows = train.count()
@@ -107,19 +116,20 @@ def fit_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the fitted model, one row per vector slot plus the intercept."""
-    model, _, _ = _fit_on_train(spark, tables_dir)
-    return model.coefficients()
+    return _fitted_model(spark, tables_dir).coefficients()
 
 
 def score_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Margin, probability and prediction of every test-side request."""
-    model, _, test = _fit_on_train(spark, tables_dir)
+    model = _fitted_model(spark, tables_dir)
+    test = _labelled_split(spark, tables_dir, model.params)[1]
     return model.score_cleaned(test).select("request_id", "label", "margin", "probability", "prediction")
 
 
 def prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prediction export of the test side: key, cleaned inputs as text, prediction, probability."""
-    model, _, test = _fit_on_train(spark, tables_dir)
+    model = _fitted_model(spark, tables_dir)
+    test = _labelled_split(spark, tables_dir, model.params)[1]
     scored = model.score_cleaned(test)
     return export_rows(scored).select("request_id", *MODEL_INPUTS, "prediction", "probability")
 
@@ -147,14 +157,10 @@ def train_model(raw: DataFrame, dicts: cl.Dictionaries, path: str) -> DataFrame:
     model.save(path)
 
     pairs = model.score_cleaned(test).select(F.col("margin").alias("score"), "label")
-    pairs_path = f"{path}/evaluation/holdout_scores"
-    write_table(pairs, pairs_path)
-    pairs = spark.read.parquet(pairs_path)
-    curve = mt.threshold_counts(pairs, with_totals=True)
-    evaluation = (curve.join(mt.precision_by_threshold(curve), "threshold")
-                  .join(mt.recall_by_threshold(curve), "threshold").join(mt.f1_by_threshold(curve), "threshold"))
-    write_table(evaluation, f"{path}/evaluation/curve")
-    auc = mt.area_under_roc(pairs).first()
+    write_table(pairs, f"{path}/evaluation/holdout_scores")
+    pairs = spark.read.parquet(f"{path}/evaluation/holdout_scores")
+    write_table(mt.with_rates(mt.threshold_counts(pairs, with_totals=True)), f"{path}/evaluation/curve")
+    auc = mt.area_under_curve(spark.read.parquet(f"{path}/evaluation/curve")).first()
     summary = spark.createDataFrame(
         [(train.count(), int(auc["positives"] + auc["negatives"]), int(auc["positives"]),
           len(feature_names(model.scaled_copy)), params.bidfloor_mean, params.timestamp_mean, auc["auc"])],
@@ -200,16 +206,11 @@ def score_lines(lines: DataFrame, model_dir: str, out_path: str, quarantine_path
 
 
 def score_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every well-formed request line with the model the training job saved.
+    """Score every well-formed request line with the model that :func:`train_click_model` saved.
 
-    The model is trained first when this folder has none yet.
+    Fails with :class:`ModelNotFoundError` before that job has run.
     """
-    path = model_path(spark, tables_dir)
-    try:
-        ClickModel.load(spark, path)
-    except ModelNotFoundError:
-        train_click_model(spark, tables_dir)
-    return score_lines(read_request_lines(spark, tables_dir), path,
+    return score_lines(read_request_lines(spark, tables_dir), model_path(spark, tables_dir),
                        output_path(spark, tables_dir, "predictions_csv"),
                        output_path(spark, tables_dir, "predictions_quarantine"))
 
@@ -261,9 +262,11 @@ def unseen_share(score: DataFrame, vocabulary: DataFrame, features: list[str]) -
     """(feature, scoring_rows, unseen_rows, unseen_share) of ``score`` against ``vocabulary``."""
     values = _long_values(score, features)
     known = vocabulary.select("feature", "value", F.lit(True).alias("_known"))
-    per_feature = (values.join(known, ["feature", "value"], "left")
-                   .groupBy("feature").agg(F.count(F.lit(1)).alias("scoring_rows"),
-                                           F.count_if(F.col("_known").isNull()).alias("unseen_rows")))
+    # Counted before the join, so a value that most rows share is one row there.
+    per_feature = (values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
+                   .join(known, ["feature", "value"], "left").groupBy("feature")
+                   .agg(F.sum("_n").alias("scoring_rows"),
+                        F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("unseen_rows")))
     spark = score.sparkSession
     names = spark.createDataFrame([(f,) for f in features], "feature string")
     out = names.join(per_feature, "feature", "left")

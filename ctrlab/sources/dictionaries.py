@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrlab.functions.cleaners import strip_whitespace
 from ctrlab.schema import CARRIER_DICTIONARY_SCHEMA, INTEREST_DICTIONARY_SCHEMA
 
 
@@ -30,27 +31,27 @@ def read_interest_dictionary(raw: DataFrame) -> DataFrame:
 
     No code is invented for a parent that the table leaves out.
     """
-    out = raw.select(F.trim("code").alias("code"), F.trim("label").alias("label"))
+    out = raw.select(strip_whitespace(F.col("code")).alias("code"), strip_whitespace(F.col("label")).alias("label"))
     _reject_duplicate_codes(out, "interest")
     return out
 
 
 def carrier_name(brand, operator):
     """Display name of a carrier: the operator when the brand is the NO_BRAND sentinel."""
-    return F.when(F.trim(brand) == F.lit("NO_BRAND"), F.trim(operator)).otherwise(F.trim(brand))
+    return F.when(strip_whitespace(brand) == F.lit("NO_BRAND"), strip_whitespace(operator)).otherwise(strip_whitespace(brand))
 
 
 def read_carrier_dictionary(raw: DataFrame) -> DataFrame:
     """Trimmed (code, brand, operator) rows; fails on a duplicate trimmed code."""
-    out = raw.select(F.trim("code").alias("code"), F.trim("brand").alias("brand"),
-                     F.trim("operator").alias("operator"))
+    out = raw.select(strip_whitespace(F.col("code")).alias("code"), strip_whitespace(F.col("brand")).alias("brand"),
+                     strip_whitespace(F.col("operator")).alias("operator"))
     _reject_duplicate_codes(out, "carrier")
     return out
 
 
 def carrier_names(carriers: DataFrame) -> DataFrame:
     """(code, name) for every carrier row: the brand, or the operator for NO_BRAND."""
-    return carriers.select(F.trim("code").alias("code"),
+    return carriers.select(strip_whitespace(F.col("code")).alias("code"),
                            carrier_name(F.col("brand"), F.col("operator")).alias("name"))
 
 

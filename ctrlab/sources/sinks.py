@@ -31,16 +31,15 @@ CSV_OPTIONS = {
     "escapeQuotes": "true",
     "quoteAll": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
 }
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write a flat table as a CSV folder, replacing any earlier content.
 
-    NULL is written as an empty field and the empty string as a quoted empty field, so the
-    two stay apart when the folder is read back with :func:`read_csv`.
+    NULL is written as ``\\N`` and the empty string as a quoted empty field, so the two stay
+    apart when the folder is read back with :func:`read_csv`.
     """
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", header).csv(path)
 
@@ -48,4 +47,4 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with its declared schema."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", header)
-            .option("mode", "FAILFAST").option("multiLine", "true").csv(path))
+            .option("emptyValue", "").option("mode", "FAILFAST").option("multiLine", "true").csv(path))

@@ -14,11 +14,11 @@ INTERESTS = [
     ("IAB20", "Travel"), ("IAB20-3", "Air Travel"), ("IAB26", "Illegal Content"), ("IAB26-1", "Illegal Content"),
 ]
 
-# Made-up carrier rows: code, brand, operator (one NO_BRAND brand, one NO_BRAND operator).
+# Carriers made up for the tests: code, brand, operator (one NO_BRAND brand, one NO_BRAND operator).
 CARRIERS = [
-    ("208-01", "Orange", "Orange"), ("208-06", "NO_BRAND", "Globalstar"), ("208-10", "SFR", "SFR"),
-    ("208-15", "Free", "Free mobile"), ("208-91", "Orange", "Orange"),
-    ("208-92", "Association Plate-forme Telecom", "NO_BRAND"), ("302-720", "Roger Wireless", "Rogers"),
+    ("208-01", "Lumo", "Lumo Reseaux"), ("208-06", "NO_BRAND", "Tellara"), ("208-10", "Voxi", "Voxi Mobile"),
+    ("208-15", "Pico", "Pico Net"), ("208-91", "Lumo", "Lumo Reseaux"),
+    ("208-92", "Cercle Radio Nord", "NO_BRAND"), ("302-720", "Maplecell", "Maplecell Inc"),
 ]
 
 

@@ -32,8 +32,8 @@ def test_decode_network(spark):
     values = ["208-1", "208-06", "208-15", "208-2", "310-260", None, "208-101", "", "208-92"]
     df = requests_df(spark, [request_row(i, network=v) for i, v in enumerate(values)])
     assert _col(cl.decode_network(df, dictionaries()), "network") == [
-        "Orange", "Globalstar", "Free", "208-2", "310-260", "no-value", "208-101", "",
-        "Association Plate-forme Telecom"]
+        "Lumo", "Tellara", "Pico", "208-2", "310-260", "no-value", "208-101", "",
+        "Cercle Radio Nord"]
 
 
 def test_normalize_os(spark):
@@ -109,25 +109,25 @@ def test_fill_strings_and_stringify(spark):
 
 
 def test_dictionary_readers_trim_and_reject_duplicates(spark, tmp_path):
-    raw = spark.createDataFrame([(" 208-01 ", " NO_BRAND", "Orange "), ("208-10", "SFR  ", "SFR")],
+    raw = spark.createDataFrame([(" 208-01\t", " NO_BRAND", "Lumo "), ("208-10", "Voxi \t", "Voxi")],
                                 "code string, brand string, operator string")
     names = {r["code"]: r["name"] for r in D.carrier_names(D.read_carrier_dictionary(raw)).collect()}
-    assert names == {"208-01": "Orange", "208-10": "SFR"}
+    assert names == {"208-01": "Lumo", "208-10": "Voxi"}
     dupes = spark.createDataFrame([("IAB2", "Automotive"), (" IAB2", "Cars")], "code string, label string")
     with pytest.raises(D.DuplicateCodeError):
         D.read_interest_dictionary(dupes)
     # A made-up carrier file: French header, padded fields and a trailing comma.
     path = tmp_path / "carriers.csv"
-    path.write_text("Code Réseau , Marque , Opérateur\n208-06, NO_BRAND, Globalstar\n208-91,Orange,Orange,\n",
+    path.write_text("Code Réseau , Marque , Opérateur\n208-06, NO_BRAND, Tellara\n208-91,Lumo,Lumo,\n",
                     encoding="utf-8")
     loaded = {r["code"]: (r["brand"], r["operator"]) for r in D.load_carrier_csv(spark, str(path)).collect()}
-    assert loaded == {"208-06": ("NO_BRAND", "Globalstar"), "208-91": ("Orange", "Orange")}
+    assert loaded == {"208-06": ("NO_BRAND", "Tellara"), "208-91": ("Lumo", "Lumo")}
 
 
 def test_carrier_fixture_names(spark):
     raw = spark.createDataFrame(CARRIERS, "code string, brand string, operator string")
     names = {r["code"]: r["name"] for r in D.carrier_names(raw).collect()}
-    assert names["208-06"] == "Globalstar" and names["208-92"] == "Association Plate-forme Telecom"
+    assert names["208-06"] == "Tellara" and names["208-92"] == "Cercle Radio Nord"
 
 
 def test_nan_is_not_counted_in_mean(spark):

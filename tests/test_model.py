@@ -67,10 +67,11 @@ def test_vocabulary_ties_and_unseen(spark):
     got = {r["value"]: r["value_index"] for r in vocab.collect()}
     assert got == {"horse": 0, "bat": 1, "mouse": 2}
     new = spark.createDataFrame([(5, "cat")], "request_id int, word string")
-    assert ft.index_categoricals(new, vocab, {"word": 3}, ["word"]).first()["wordindex"] == 3.0
+    assert ft.index_categoricals(new, vocab, ft.vocabulary_sizes(vocab), ["word"]).first()["wordindex"] == 3.0
     # Only the text column is indexed; the number keeps its name and value.
     words = spark.createDataFrame([(8, "bat"), (64, "mouse"), (-27, "horse")], "number int, word string")
-    indexed = ft.index_categoricals(words, ft.build_vocabulary(words, ["word"]), {"word": 3}, ["word"])
+    vocab = ft.build_vocabulary(words, ["word"])
+    indexed = ft.index_categoricals(words, vocab, ft.vocabulary_sizes(vocab), ["word"])
     assert indexed.columns == ["number", "word", "wordindex"]
 
 
