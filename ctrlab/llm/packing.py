@@ -29,7 +29,7 @@ from ctrlab.llm.text import Words, slices
 #: Fillings tried for one sequence before the best one found is taken.
 SEARCH_STEPS = 2000
 #: Distinct words whose tokens a Python worker remembers.
-REMEMBERED_WORDS = 2_000_000
+REMEMBERED_WORDS = 600_000
 
 
 class WordTokens:

@@ -18,8 +18,8 @@ def stored(df: DataFrame) -> DataFrame:
 def bounded_table(df: DataFrame, most: int) -> DataFrame:
     """The rows of a table that has at most ``most``, held by the driver.
 
-    Its size is then known when a join with it is planned.  A larger table is an error: it is
-    not the kind of table that the caller takes it for.
+    It is safe to broadcast.  A larger table is an error: it is not the kind of table that the
+    caller takes it for.
     """
     rows = df.limit(most + 1).collect()
     if len(rows) > most:

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 #: Text handled at once.  A longer document is handled whole, alone.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _UNBASE = pow(_BASE, -1, 1 << 64)
@@ -123,6 +123,8 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
         end = max(begin + 1, int(np.searchsorted(ends, done + most, side="right")))
         yield batch.slice(begin, end - begin)
         begin = end
+    # Arrow would keep what the batch took, beside the memory of the next tasks.
+    pa.default_memory_pool().release_unused()
 
 
 def with_text_columns(docs: DataFrame, text: str, added: list[StructField],
