@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ctrlab.llm.tables import stored
+from ctrlab.llm.tables import in_few_tasks, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,13 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
         else:
             tied = tied.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
                 least.select("a", F.col("least").alias("b")))
-        return tied.where("a != b").distinct()
+        return in_few_tasks(in_few_tasks(tied.where("a != b"), rows).distinct(), rows)
 
     def state(links: DataFrame) -> tuple:
         return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     links = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     before, now = None, state(links)
+    rows = now[0]
+    links = in_few_tasks(links, rows)
     while now != before:
         links = stored(star(star(links, large=True), large=False))
         before, now = now, state(links)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ctrlab.llm.tables import stored
+from ctrlab.llm.tables import in_few_tasks, stored
 from ctrlab.llm.text import words_in
 
 #: A source's words may miss its target by this share before rounding.
@@ -62,7 +62,9 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, limit: float) -> DataFrame
     ``sizes`` has rows (source, size, n).  A step that would leave the interval known to hold
     the tilt is replaced by its middle, so the iteration ends for any input.
     """
-    state = stored(targets.select("*", F.lit(0.0).alias("tilt"), F.lit(None).cast("double").alias("_low"),
+    rows = sizes.count()
+    sizes = in_few_tasks(sizes, rows)
+    state = stored(in_few_tasks(targets, rows).select("*", F.lit(0.0).alias("tilt"), F.lit(None).cast("double").alias("_low"),
                                   F.lit(None).cast("double").alias("_high"), (F.col("target") <= 0).alias("_done")))
     same = sizes["source"].eqNullSafe(F.col("_source"))
     for _ in range(MOST_STEPS):
@@ -81,7 +83,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, limit: float) -> DataFrame
         inside = (newton > F.coalesce(low, F.lit(-np.inf))) & (newton < F.coalesce(high, F.lit(np.inf)))
         done = F.abs(over) <= TOLERANCE * F.col("target")
         moved = state.join(found, state["source"].eqNullSafe(found["_source"]), "left")
-        state = stored(moved.select(
+        state = stored(in_few_tasks(moved, rows).select(
             "source", "source_size", "target",
             F.when(F.col("_done") | done, F.col("tilt")).when(inside, newton).otherwise(middle).alias("tilt"),
             low.alias("_low"), high.alias("_high"), (F.col("_done") | done).alias("_done")))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from ctrlab.session import ensure_checkpoint_dir
 
 
+#: Rows of a few numbers each that one task takes without effort.
+ROWS_A_TASK = 1_000_000
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so that losing an executor or
     reading it again does not compute it again."""
@@ -15,6 +19,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, which has about ``rows`` rows of a few numbers, in no more tasks than these need.
+
+    Each task of a shuffle writes files of its own, which adds up when many steps over a small
+    table follow each other.
+    """
+    return df.coalesce(1 + rows // ROWS_A_TASK)
+
+
 def bounded_table(df: DataFrame, most: int) -> DataFrame:
     """The rows of a table that has at most ``most``, held by the driver.
 
