@@ -19,6 +19,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ctrlab.operators.ranking import dense_positions
 from ctrlab.schema import FEATURE_COLUMNS, TEXT_FEATURES
@@ -36,6 +37,17 @@ class VocabularySize(NamedTuple):
     bytes: int
 
 
+def choose_inputs(df: DataFrame, exclude: list[str] = ("label",)) -> list[str]:
+    """Columns of ``df`` that a model can take, in table order: text, numbers and flags."""
+    usable = (T.StringType, T.NumericType, T.BooleanType)
+    return [f.name for f in df.schema if f.name not in exclude and isinstance(f.dataType, usable)]
+
+
+def text_inputs(df: DataFrame, inputs: list[str]) -> list[str]:
+    """Those of ``inputs`` that hold text, and so are indexed."""
+    return [name for name in inputs if isinstance(df.schema[name].dataType, T.StringType)]
+
+
 def build_vocabulary(df: DataFrame, features: list[str] = TEXT_FEATURES) -> DataFrame:
     """(feature, value, row_count, value_index) for every distinct value of every feature."""
     long = df.select(F.explode(F.array(*[
@@ -71,9 +83,9 @@ def index_categoricals(df: DataFrame, vocabulary: DataFrame, sizes: dict[str, Vo
     return out
 
 
-def assembler(output: str = "features_raw") -> VectorAssembler:
-    """Packs the fourteen model inputs, in table order, into one vector."""
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol=output, handleInvalid="error")
+def assembler(output: str = "features_raw", columns: list[str] = FEATURE_COLUMNS) -> VectorAssembler:
+    """Packs the model inputs, in table order, into one vector."""
+    return VectorAssembler(inputCols=columns, outputCol=output, handleInvalid="error")
 
 
 def scaler(input_col: str = "features_raw", output: str = "features_scaled") -> StandardScaler:

@@ -28,7 +28,7 @@ from pyspark.storagelevel import StorageLevel
 
 from ctrlab.operators import cleaning as cl
 from ctrlab.operators import features as ft
-from ctrlab.schema import FEATURE_COLUMNS, TEXT_FEATURES
+from ctrlab.schema import FEATURE_COLUMNS, MODEL_INPUTS, TEXT_FEATURES
 from ctrlab.session import run_tag
 
 #: Classifier settings: at most 10 iterations, tolerance 0.01, no regularisation,
@@ -41,36 +41,54 @@ class ModelNotFoundError(FileNotFoundError):
     """Raised when no model has been saved in a folder."""
 
 
-def feature_names(scaled_copy: bool = True) -> list[str]:
+def feature_names(scaled_copy: bool = True, columns: list[str] = FEATURE_COLUMNS) -> list[str]:
     """Names of the model's vector slots, in order."""
-    names = list(FEATURE_COLUMNS)
-    return names + [f"{n}_scaled" for n in FEATURE_COLUMNS] if scaled_copy else names
+    return [*columns, *(f"{n}_scaled" for n in columns)] if scaled_copy else list(columns)
+
+
+def feature_columns(inputs: list[str], text_features: list[str]) -> list[str]:
+    """Column that stands for each input in the vector: its index if it is text."""
+    return [f"{name}index" if name in text_features else name for name in inputs]
 
 
 class ClickModel:
     """A fitted click model; see the module documentation for its parts."""
 
     def __init__(self, params: cl.CleaningParams, dicts: cl.Dictionaries, vocabulary: DataFrame,
-                 sizes: dict[str, ft.VocabularySize], stages: PipelineModel, scaled_copy: bool = True):
+                 sizes: dict[str, ft.VocabularySize], stages: PipelineModel, scaled_copy: bool = True,
+                 inputs: list[str] = MODEL_INPUTS, text_features: list[str] = TEXT_FEATURES):
         self.params = params
         self.dicts = dicts
         self.vocabulary = vocabulary
         self.sizes = sizes
         self.stages = stages
         self.scaled_copy = scaled_copy
+        self.inputs = list(inputs)
+        self.text_features = list(text_features)
+
+    @property
+    def feature_names(self) -> list[str]:
+        return feature_names(self.scaled_copy, feature_columns(self.inputs, self.text_features))
 
     # ------------------------------------------------------------ fitting
 
     @classmethod
     def fit(cls, cleaned: DataFrame, dicts: cl.Dictionaries, params: cl.CleaningParams,
-            scaled_copy: bool = True, label: str = "label", **classifier_overrides) -> "ClickModel":
-        """Fit vocabularies, scaler and classifier on cleaned rows with an encoded label."""
-        vocabulary = ft.build_vocabulary(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+            scaled_copy: bool = True, label: str = "label", inputs: list[str] = MODEL_INPUTS,
+            **classifier_overrides) -> "ClickModel":
+        """Fit vocabularies, scaler and classifier on cleaned rows with an encoded label.
+
+        ``inputs`` are the columns to learn from; :func:`features.choose_inputs` lists those that
+        a table with other columns offers.
+        """
+        text = ft.text_inputs(cleaned, inputs)
+        columns = feature_columns(inputs, text)
+        vocabulary = ft.build_vocabulary(cleaned, text).persist(StorageLevel.MEMORY_AND_DISK)
         sizes = ft.vocabulary_sizes(vocabulary)
-        indexed = ft.index_categoricals(cleaned, vocabulary, sizes).select(*FEATURE_COLUMNS, label)
+        indexed = ft.index_categoricals(cleaned, vocabulary, sizes, text).select(*columns, label)
         indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stages = [ft.assembler("features_raw")]
+            stages = [ft.assembler("features_raw", columns)]
             if scaled_copy:
                 stages += [ft.scaler("features_raw", "features_scaled"), ft.combiner()]
             features = "features" if scaled_copy else "features_raw"
@@ -79,7 +97,7 @@ class ClickModel:
             fitted = Pipeline(stages=stages + [lr]).fit(indexed)
         finally:
             indexed.unpersist()
-        return cls(params, dicts, vocabulary, sizes, fitted, scaled_copy)
+        return cls(params, dicts, vocabulary, sizes, fitted, scaled_copy, inputs, text)
 
     # ------------------------------------------------------------ scoring
 
@@ -89,12 +107,12 @@ class ClickModel:
 
     def features_of(self, cleaned: DataFrame) -> DataFrame:
         """Cleaned rows with the index columns and the assembled vectors (no scoring)."""
-        indexed = ft.index_categoricals(cleaned, self.vocabulary, self.sizes)
+        indexed = ft.index_categoricals(cleaned, self.vocabulary, self.sizes, self.text_features)
         return PipelineModel(stages=self.stages.stages[:-1]).transform(indexed)
 
     def score_cleaned(self, cleaned: DataFrame) -> DataFrame:
         """Cleaned rows plus ``margin``, ``probability`` (of a click) and ``prediction``."""
-        scored = self.stages.transform(ft.index_categoricals(cleaned, self.vocabulary, self.sizes))
+        scored = self.stages.transform(ft.index_categoricals(cleaned, self.vocabulary, self.sizes, self.text_features))
         margin = vector_to_array(F.col("rawPrediction"))[1]
         prob = vector_to_array(F.col("probability"))[1]
         keep = [c for c in cleaned.columns]
@@ -113,7 +131,7 @@ class ClickModel:
         """(feature, position, weight) per vector slot, plus the intercept (position NULL)."""
         spark = self.vocabulary.sparkSession
         weights = [float(w) for w in self.classifier.coefficients.toArray()]
-        rows = [(name, i, w) for i, (name, w) in enumerate(zip(feature_names(self.scaled_copy), weights))]
+        rows = [(name, i, w) for i, (name, w) in enumerate(zip(self.feature_names, weights))]
         rows.append(("intercept", None, float(self.classifier.intercept)))
         return spark.createDataFrame(rows, "feature string, position int, weight double")
 
@@ -134,8 +152,8 @@ class ClickModel:
         self.vocabulary.write.parquet(f"{version}/vocabulary")
         self.stages.write().save(f"{version}/stages")
         meta = {"params": json.loads(self.params.to_json()), "sizes": self.sizes,
-                "scaled_copy": self.scaled_copy, "features": feature_names(self.scaled_copy),
-                "text_features": TEXT_FEATURES, "saved_at": time.time_ns(), "folder": version}
+                "scaled_copy": self.scaled_copy, "features": self.feature_names,
+                "inputs": self.inputs, "text_features": self.text_features, "saved_at": time.time_ns(), "folder": version}
         spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{version}/metadata")
 
     @classmethod
@@ -159,7 +177,8 @@ class ClickModel:
         vocabulary = spark.read.parquet(f"{version}/vocabulary")
         stages = PipelineModel.load(f"{version}/stages")
         return cls(cl.CleaningParams(**meta["params"]), cl.Dictionaries(interests, carriers), vocabulary,
-                   {k: ft.VocabularySize(*v) for k, v in meta["sizes"].items()}, stages, bool(meta["scaled_copy"]))
+                   {k: ft.VocabularySize(*v) for k, v in meta["sizes"].items()}, stages, bool(meta["scaled_copy"]),
+                   meta.get("inputs", MODEL_INPUTS), meta["text_features"])
 
 
 def required_columns() -> list[str]:

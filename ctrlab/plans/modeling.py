@@ -17,9 +17,9 @@ from ctrlab.operators import cleaning as cl
 from ctrlab.operators import features as ft
 from ctrlab.operators import metrics as mt
 from ctrlab.operators import sampling as sp
-from ctrlab.operators.model import ClickModel, ModelNotFoundError, check_required, feature_names
+from ctrlab.operators.model import ClickModel, ModelNotFoundError, check_required
 from ctrlab.plans.common import dictionaries, output_path
-from ctrlab.plans.ingest import parsed_scoring_requests
+from ctrlab.plans.ingest import ingest_lines, parsed_scoring_requests
 from ctrlab.schema import FEATURE_COLUMNS, MODEL_INPUTS, TEXT_FEATURES
 from ctrlab.sources import request_lines as rl
 from ctrlab.sources.sinks import read_csv, write_csv, write_table
@@ -110,7 +110,7 @@ def fit_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = model.score_cleaned(train)
     auc = mt.area_under_roc(scored.select(F.col("margin").alias("score"), "label")).first()["auc"]
     rows = train.count()
-    return spark.createDataFrame([(rows, len(feature_names(model.scaled_copy)), auc)],
+    return spark.createDataFrame([(rows, len(model.feature_names), auc)],
                                  "train_rows bigint, n_features int, train_auc double")
 
 
@@ -163,7 +163,7 @@ def train_model(raw: DataFrame, dicts: cl.Dictionaries, path: str) -> DataFrame:
     auc = mt.area_under_curve(spark.read.parquet(f"{path}/evaluation/curve")).first()
     summary = spark.createDataFrame(
         [(train.count(), int(auc["positives"] + auc["negatives"]), int(auc["positives"]),
-          len(feature_names(model.scaled_copy)), params.bidfloor_mean, params.timestamp_mean, auc["auc"])],
+          len(model.feature_names), params.bidfloor_mean, params.timestamp_mean, auc["auc"])],
         "train_rows bigint, test_rows bigint, test_positives bigint, n_features int, "
         "bidfloor_mean double, timestamp_mean double, test_auc double")
     write_table(summary, f"{path}/evaluation/summary")
@@ -177,6 +177,18 @@ def train_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                        model_path(spark, tables_dir))
 
 
+def train_on_files(spark: SparkSession, path: str, dicts: cl.Dictionaries, model_dir: str, parsed_path: str,
+                   quarantine_path: str) -> DataFrame:
+    """Train on labelled JSON Lines files at ``path``; malformed lines go to the quarantine.
+
+    A request without an id gets one from its content, since the split into training and holdout
+    rows goes by id.
+    """
+    requests = ingest_lines(rl.read_line_files(spark, path), parsed_path, quarantine_path).select(*rl.REQUEST_COLUMNS)
+    own_id = F.coalesce("request_id", F.xxhash64(*(c for c in rl.REQUEST_COLUMNS if c != "request_id")))
+    return train_model(requests.withColumn("request_id", own_id), dicts, model_dir)
+
+
 #: Columns of the prediction export: key, the fourteen cleaned inputs as text, probability, prediction.
 SCORE_EXPORT_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType())]
@@ -205,6 +217,12 @@ def score_lines(lines: DataFrame, model_dir: str, out_path: str, quarantine_path
     return read_csv(spark, out_path, SCORE_EXPORT_SCHEMA)
 
 
+def score_files(spark: SparkSession, path: str, model_dir: str, out_path: str,
+                quarantine_path: str | None = None) -> DataFrame:
+    """Score the requests of the JSON Lines files at ``path``; see :func:`score_lines`."""
+    return score_lines(rl.read_line_files(spark, path), model_dir, out_path, quarantine_path)
+
+
 def score_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every well-formed request line with the model that :func:`train_click_model` saved.
 

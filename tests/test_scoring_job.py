@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ctrlab.operators import cleaning as cl
 from ctrlab.operators.model import ClickModel, ModelNotFoundError
-from ctrlab.plans.modeling import export_rows, score_lines, train_model
+from ctrlab.operators import features as ft
+from ctrlab.plans.modeling import export_rows, score_files, score_lines, train_model, train_on_files
 from ctrlab.schema import MODEL_INPUTS
-from ctrlab.sources.request_lines import well_formed
+from ctrlab.sources.request_lines import read_line_files, well_formed
 from tests.helpers import dictionaries, request_row, requests_df
 
 
@@ -69,3 +70,44 @@ def test_timestamp_mean_is_rounded_once(spark):
     assert cl.fit_cleaning_params(below_half).timestamp_mean == 1.0
     assert cl.fit_cleaning_params(spark.createDataFrame([(1,), (2,)], "timestamp long")).timestamp_mean == 2.0
     assert cl.fit_cleaning_params(spark.createDataFrame([(2,), (3,)], "timestamp long")).timestamp_mean == 2.0
+
+
+def test_lines_of_files_are_numbered_across_splits(spark, tmp_path):
+    texts = {"a.jsonl": [f"a{k}" * (k % 7) for k in range(500)], "b.jsonl": ["", "b"], "c.jsonl": []}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(line + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = read_line_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 1
+        got = sorted((row.file_name.rsplit("/", 1)[1], row.line_no, row.line) for row in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(name, k, line) for name, lines in texts.items() for k, line in enumerate(lines, 1)]
+
+
+def test_train_and_score_from_files(spark, tmp_path):
+    # Made-up requests without an id, and two lines that hold no request.
+    lines = [json.dumps({"os": "ios" if k % 2 else "android", "label": k % 3 == 0, "bidfloor": 0.1 * k,
+                         "timestamp": 1772409600 + k, "size": [320, 50], "user": f"u{k}"}) for k in range(80)]
+    log = tmp_path / "log.jsonl"
+    log.write_text("\n".join([*lines, "not json", lines[0][:-1]]) + "\n")
+    summary = train_on_files(spark, str(log), dictionaries(), str(tmp_path / "model"), str(tmp_path / "parsed"),
+                             str(tmp_path / "bad")).first()
+    assert summary.train_rows + summary.test_rows == 80 and summary.test_rows > 0
+    bad = spark.read.parquet(str(tmp_path / "bad")).collect()
+    assert sorted((row.line_no, row.line) for row in bad) == [(81, "not json"), (82, lines[0][:-1])]
+    scored = score_files(spark, str(log), str(tmp_path / "model"), str(tmp_path / "scores"))
+    assert sorted(row.user for row in scored.collect()) == sorted(f"u{k}" for k in range(80))
+
+
+def test_model_learns_from_the_columns_a_table_has(spark, tmp_path):
+    rows = [(k, "red" if k % 2 else "blue", float(k % 5), [k], float(k % 2)) for k in range(60)]
+    table = spark.createDataFrame(rows, "key long, colour string, price double, tags array<long>, label double")
+    inputs = ft.choose_inputs(table, exclude=["key", "label"])
+    assert inputs == ["colour", "price"]
+    ClickModel.fit(table, dictionaries(), cl.CleaningParams(), scaled_copy=False, inputs=inputs).save(str(tmp_path / "m"))
+    model = ClickModel.load(spark, str(tmp_path / "m"))
+    assert [row.feature for row in model.coefficients().collect()] == ["colourindex", "price", "intercept"]
+    assert all(row.prediction == row.label for row in model.score_cleaned(table).collect())
