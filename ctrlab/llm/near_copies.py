@@ -187,9 +187,14 @@ def near_copy_components(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     links = verified_links(keyed, text, sets, pairs, words, percent)
     roots = connected_components(links)
 
-    # Second comparison: whatever met but is still in different components.
+    # Second comparison: whatever met but is still in different components.  Where only two groups
+    # met, their first members were compared, so a group of more members comes here too.
     placed = sets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
-    crowds = (met.where("several").select(F.col("token").alias("at"), "grp").join(placed, "grp")
+    couples = (met.where("next is not null and not several").select("grp", "next").distinct()
+               .join(first.select("grp", "members"), "grp")
+               .join(first.select(F.col("grp").alias("next"), F.col("members").alias("others")), "next")
+               .where("members + others > 2").select(F.xxhash64("grp", "next").alias("at"), F.explode(F.array("grp", "next")).alias("grp")))
+    crowds = (met.where("several").select(F.col("token").alias("at"), "grp").unionByName(couples).join(placed, "grp")
               .unionByName(placed.join(first.where("members > 2").select("grp"), "grp").withColumn("at", F.col("grp"))))
     mixed = crowds.groupBy("at").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low != _high")
     crowds = stored(crowds.join(mixed.select("at"), "at").select("at", "set", "root", "size", "sketch"))
