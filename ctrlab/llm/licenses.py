@@ -18,24 +18,68 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ctrlab.llm.text import Words, mix, slices
 
-#: Notices by SPDX identifier.
+def _gnu_notices(kind: str, short: str, version: str, date: str) -> tuple[str, ...]:
+    """Usual wordings of a GNU license: its title, the standard file header and short references."""
+    name = f"GNU {kind}General Public License"
+    return (
+        f"{name} Version {version}, {date}",
+        f"the {name} as published by the Free Software Foundation, either version {version} of the License",
+        f"the {name} as published by the Free Software Foundation, version {version} of the License",
+        f"the {name} as published by the Free Software Foundation, version {version}.",
+        f"the {name} version {version} as published by the Free Software Foundation",
+        f"licensed under the {name}, version {version}",
+        f"{name} {short}",
+    )
+
+
+#: Notices by SPDX identifier or expression.  Of a notice with up to 20 different word pairs every
+#: pair must be there, so those that tell versions and relatives apart are kept that short.
 NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
+        "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ),
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3", "GNU General Public License v3.0"),
-    "GPL-2.0": ("licensed under the GNU General Public License, version 2", "GNU General Public License v2.0"),
-    "BSD-3-Clause": (
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"),
+    "GPL-3.0": _gnu_notices("", "v3.0", "3", "29 June 2007"),
+    "GPL-2.0": _gnu_notices("", "v2.0", "2", "June 1991"),
+    "LGPL-3.0": _gnu_notices("Lesser ", "v3.0", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu_notices("Lesser ", "v2.1", "2.1", "February 1999"),
+    "AGPL-3.0": _gnu_notices("Affero ", "v3.0", "3", "19 November 2007"),
+    # Both begin alike; this stands only where neither of them can be told.
+    "BSD-2-Clause OR BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
+    "BSD-2-Clause": (
+        "other materials provided with the distribution. This software is provided by the",
+        "Licensed under the BSD 2-Clause License",
+    ),
+    "BSD-3-Clause": (
+        "contributors may be used to endorse or promote products derived from this software without specific prior "
+        "written permission",
+        "Licensed under the BSD 3-Clause License",
+    ),
+    "ISC": (
+        "with or without fee is hereby granted, provided that the above copyright notice and this permission notice "
+        "appear in all copies",
+    ),
+    "0BSD": ("for any purpose with or without fee is hereby granted. The software is provided as is",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "CC0-1.0": (
+        "waived all copyright and related or neighboring rights to",
+        "CC0 1.0 Universal Public Domain Dedication",
+        "Creative Commons Legal Code CC0 1.0 Universal",
+    ),
+    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
+    "EPL-2.0": ("under the terms of the Eclipse Public License 2.0", "under the terms of the Eclipse Public License v. 2.0",
+                "Eclipse Public License - v 2.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "Zlib": ("In no event will the authors be held liable for any damages arising from the use of this software",),
+    "CC-BY-4.0": ("Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International"),
+    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
 }
 WINDOW, STEP, BANDS = 8, 4, 16
 LEAST_WORDS = 5
@@ -104,7 +148,8 @@ class NoticeIndex:
             key = (text, self.names[notice])
             if share >= CONTAINMENT and key not in found:
                 found[key] = (share, at - int(begin[text]))
-        return [(text, name, *rest) for (text, name), rest in found.items()]
+        return [(text, name, *rest) for (text, name), rest in found.items()
+                if " OR " not in name or not any((text, one) in found for one in name.split(" OR "))]
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, doc_id: str = "doc_id",
