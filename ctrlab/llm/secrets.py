@@ -30,7 +30,8 @@ MOST_LABELLED = 200_000
 def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """Key-like strings with their neighbours: (id, position, candidate, before, after, path).
 
-    Positions count the parts of a text between white space, quotes and signs of assignment.
+    Positions count the key-like strings of a text.  The neighbours are the parts before and after,
+    between white space, quotes and signs of assignment; strings within one part share them.
     A missing text has no candidates; a repeated row has its candidates again.
     """
     key_like = f"[{KEY_CHARACTERS}]{{{LEAST_LENGTH},}}"
@@ -40,9 +41,10 @@ def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.split(F.col(text), r"[\s\"'=:;,()<>]+").alias("_parts"))
     parts = F.transform("_parts", lambda part, k: F.struct(part.alias("part"), k.alias("k")))
     found = F.filter(parts, lambda x: (F.length(x["part"]) >= LEAST_LENGTH) & x["part"].rlike(key_like))
-    return with_any.select("_id", "_path", "_parts", F.explode(found).alias("_x")).select(
-        F.col("_id").alias(doc_id), F.col("_x.k").cast("long").alias("position"),
-        F.regexp_extract("_x.part", f"({key_like})", 1).alias("candidate"),
+    runs = F.flatten(F.transform(found, lambda x: F.transform(
+        F.regexp_extract_all(x["part"], F.lit(key_like), F.lit(0)), lambda run: F.struct(run.alias("run"), x["k"].alias("k")))))
+    return with_any.select("_id", "_path", "_parts", F.posexplode(runs).alias("_position", "_x")).select(
+        F.col("_id").alias(doc_id), F.col("_position").cast("long").alias("position"), F.col("_x.run").alias("candidate"),
         F.coalesce(F.get("_parts", F.col("_x.k") - 1), F.lit("")).alias("before"),
         F.coalesce(F.get("_parts", F.col("_x.k") + 1), F.lit("")).alias("after"),
         F.coalesce("_path", F.lit("")).alias("path"))
