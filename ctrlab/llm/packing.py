@@ -26,8 +26,6 @@ from tokenizers import Tokenizer
 from ctrlab.llm.tables import stored
 from ctrlab.llm.text import Words, slices
 
-#: Fillings tried for one sequence before the best one found is taken.
-SEARCH_STEPS = 2000
 #: Distinct words whose tokens a Python worker remembers.
 REMEMBERED_WORDS = 600_000
 
@@ -149,34 +147,31 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", tex
 
 
 def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
-    """Lengths that fill ``room`` best, longest first, by branch and bound.
+    """Lengths that fill ``room`` best, longest first.
 
-    ``lengths`` is ascending and ``counts`` says how many pieces have each.  The search follows
-    the best fit first: of the pieces that fit, the longest dominates the shorter ones, which
-    are tried only while the filling found still wastes tokens.
+    ``lengths`` is ascending and ``counts`` says how many pieces have each.  Bit s of a number
+    tells whether pieces up to some length can fill s tokens, so no filling is missed.  Of equally
+    full ones the one with the longest pieces dominates: short pieces are easier to place later.
     """
+    usable = lengths[:bisect.bisect_right(lengths, room)]
+    within = (1 << (room + 1)) - 1
+    sums = [1]
+    for length in usable:
+        reached, most, step = sums[-1], min(counts[length], room // length), 1
+        while most:
+            step = min(step, most)
+            reached |= reached << (step * length) & within
+            most -= step
+            step *= 2
+        sums.append(reached)
+    left = sums[-1].bit_length() - 1
     best: list[int] = []
-    least = room
-    steps = SEARCH_STEPS
-    chosen: list[int] = []
-
-    def fill(left: int, longest: int) -> None:
-        nonlocal best, least, steps
-        if left < least:
-            best, least = chosen.copy(), left
-        at = bisect.bisect_right(lengths, min(left, longest)) - 1
-        while at >= 0 and least and steps:
-            length = lengths[at]
-            # All that follow are at most this long, so more than half the room may stay empty.
-            used = chosen.count(length) if chosen and chosen[-1] == length else 0
-            if used < counts[length]:
-                steps -= 1
-                chosen.append(length)
-                fill(left - length, length)
-                chosen.pop()
-            at -= 1
-
-    fill(room, room)
+    for length, shorter in zip(reversed(usable), reversed(sums[:-1])):
+        times = min(counts[length], left // length)
+        while not shorter >> (left - times * length) & 1:
+            times -= 1
+        best += [length] * times
+        left -= times * length
     return best
 
 
