@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrlab.llm.exact_copies import mark_exact_copies
+from ctrlab.llm.fill_in_middle import fill_in_middle, original_text
 from ctrlab.llm.language import fit_languages, identify_language
 from ctrlab.llm.licenses import scan_licenses
 from ctrlab.llm.mixing import mix_sources
@@ -15,6 +16,8 @@ from ctrlab.llm.near_copies import near_copy_components
 from ctrlab.llm.packing import pack_documents
 from ctrlab.llm.quality import MEASURES, judge_quality
 from ctrlab.llm.repeated_passages import remove_repeated_passages
+from ctrlab.llm.shards import assign_shards
+from ctrlab.llm.source_terms import compare_sources
 from ctrlab.llm.wordpieces import count_word_pieces, read_vocabulary
 
 #: Weights of the sources of a mix, in turn.
@@ -81,3 +84,23 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
     return near_copy_components(_documents(spark, tables_dir, "doc_id", "text"), words=4, percent=85)
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every text in fill-in-the-middle order, and of the text rebuilt from it."""
+    made = fill_in_middle(_documents(spark, tables_dir, "doc_id", "text"), seed=7, rate=100, suffix_first=50)
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal size."""
+    placed = assign_shards(_documents(spark, tables_dir, "doc_id", "text"), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the ten terms that set each apart most."""
+    return compare_sources(_documents(spark, tables_dir, "text", "lang", "source"), least_docs=10, top=10)
