@@ -13,14 +13,14 @@ from ctrlab.llm.exact_copies import drop_exact_copies
 from ctrlab.llm.mixing import mix_sources
 from ctrlab.llm.near_copies import drop_near_copies
 from ctrlab.llm.packing import pack_documents
-from ctrlab.llm.quality import judge_quality
+from ctrlab.llm.quality import drop_poor_texts
 from ctrlab.llm.queries import SOURCE_WEIGHTS, tokenizer_file
 from ctrlab.session import run_tag, work_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(docs.columns)
+    return drop_poor_texts(docs)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

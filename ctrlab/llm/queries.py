@@ -14,10 +14,12 @@ from ctrlab.llm.licenses import scan_licenses
 from ctrlab.llm.mixing import mix_sources
 from ctrlab.llm.near_copies import near_copy_components
 from ctrlab.llm.packing import pack_documents
-from ctrlab.llm.quality import MEASURES, judge_quality
+from ctrlab.llm.quality import MEASURES, hold_against_bands, measure_texts
 from ctrlab.llm.repeated_passages import remove_repeated_passages
+from ctrlab.llm.secrets import find_candidates, fit_secret_filter, judge_candidates, label_by_naming
 from ctrlab.llm.shards import assign_shards
 from ctrlab.llm.source_terms import compare_sources
+from ctrlab.llm.tables import stored
 from ctrlab.llm.wordpieces import count_word_pieces, read_vocabulary
 
 #: Weights of the sources of a mix, in turn.
@@ -45,8 +47,14 @@ def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures of every document and whether the quality rules keep it."""
-    judged = judge_quality(_documents(spark, tables_dir, "doc_id", "text", "lang"))
-    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "log_perplexity")
+    measured = stored(measure_texts(_documents(spark, tables_dir, "doc_id", "text", "lang")).drop("text"))
+    return hold_against_bands(measured).select("doc_id", *MEASURES, "base_failed", "kept", "log_perplexity")
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key-like strings of all documents, judged by a forest fitted on findings that a rule labels."""
+    found = stored(find_candidates(_documents(spark, tables_dir, "doc_id", "text", "source")))
+    return judge_candidates(found, fit_secret_filter(found.withColumn("is_secret", label_by_naming())))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

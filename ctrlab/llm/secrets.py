@@ -67,21 +67,42 @@ def _features() -> dict[str, Column]:
     }
 
 
-def fit_secret_filter(labelled: DataFrame, label: str = "is_secret", seed: int = 7) -> PipelineModel:
+def label_by_naming() -> Column:
+    """Whether a candidate is a secret, or null where no rule decides.
+
+    ``before`` is the name in every form of assignment: KEY=value, key="value", key: value and
+    "key": "value".  A random value under a telling name is a secret.  Placeholders made of common
+    words are none, nor are values of letters only that look like words and have no such name.
+    """
+    value = F.col("candidate")
+    named = F.col("before").rlike(NAMING_WORDS)
+    changes = F.regexp_count(value, F.lit("(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]"))
+    random = 5 * changes >= F.length(value)
+    uncovered = F.length(F.regexp_replace(F.lower(value), "|".join(COMMON_WORDS), ""))
+    return (F.when(2 * uncovered <= F.length(value), False).when(named & random, True)
+            .when(~named & ~random & ~value.rlike("[0-9]"), False))
+
+
+def fit_secret_filter(labelled: DataFrame, label: str = "is_secret", seed: int = 7) -> PipelineModel | None:
     """A random forest on labelled candidates; rows without a label teach nothing.
 
-    It needs at least one labelled row.
+    Without any labelled row there is no forest (None).
     """
     rows = labelled.where(F.col(label).isNotNull()).withColumns(_features() | {"_label": F.col(label).cast("double")})
-    share = MOST_LABELLED / max(1, rows.count())
+    n_rows = rows.count()
+    if not n_rows:
+        return None
+    share = MOST_LABELLED / n_rows
     if share < 1:
         rows = rows.sample(share, seed)
     forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=20, maxDepth=6, seed=seed)
     return Pipeline(stages=[VectorAssembler(inputCols=list(_features()), outputCol="_features"), forest]).fit(rows)
 
 
-def judge_candidates(candidates: DataFrame, model: PipelineModel) -> DataFrame:
-    """``candidates`` with ``probability`` of being a secret and ``is_secret``."""
+def judge_candidates(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """``candidates`` with ``probability`` of being a secret and ``is_secret``; both null without a forest."""
+    if model is None:
+        return candidates.select("*", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("is_secret"))
     judged = model.transform(candidates.withColumns(_features()))
     classes = F.size(vector_to_array("probability"))
     # A forest that saw only false positives knows one class.
