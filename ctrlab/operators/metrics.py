@@ -102,3 +102,17 @@ def area_under_curve(curve: DataFrame) -> DataFrame:
                  F.col("_area") / (F.col("positives").cast("double") * F.col("negatives")))
     return agg.select(auc.alias("auc"), F.coalesce("positives", F.lit(0)).alias("positives"),
                       F.coalesce("negatives", F.lit(0)).alias("negatives"))
+
+
+def area_by_group(pairs: DataFrame, group: str, score: str = "score", label: str = "label") -> DataFrame:
+    """ROC area of each group's pairs: (group, auc, positives, negatives), all groups in one pass.
+
+    Rows without a group form one of their own.  The area is NULL for a group without both classes.
+    """
+    counts = pairs.groupBy(group, F.col(score).alias("threshold")).agg(
+        F.count_if(F.col(label) == 1.0).alias("pos"), F.count_if(F.col(label) == 0.0).alias("neg"))
+    ranked = running_totals(counts, [F.col("threshold").desc()], {"tp": "pos"}, [group])
+    sums = ranked.groupBy(group).agg(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_area"),
+                                     F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
+    both = F.col("positives").cast("double") * F.col("negatives")
+    return sums.select(group, F.when(both > 0, F.col("_area") / both).alias("auc"), "positives", "negatives")

@@ -43,6 +43,13 @@ REQUEST_LINE_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+#: Clicks reported on requests; a click may be delivered more than once.
+CLICK_LOG_SCHEMA = T.StructType([
+    T.StructField("click_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("clicked_at", T.TimestampType()),
+])
+
 INTEREST_DICTIONARY_SCHEMA = T.StructType([
     T.StructField("code", T.StringType()),
     T.StructField("label", T.StringType()),

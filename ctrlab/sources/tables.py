@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ctrlab.schema import (
-    BID_REQUEST_SCHEMA, CARRIER_DICTIONARY_SCHEMA, INTEREST_DICTIONARY_SCHEMA,
+    BID_REQUEST_SCHEMA, CARRIER_DICTIONARY_SCHEMA, CLICK_LOG_SCHEMA, INTEREST_DICTIONARY_SCHEMA,
     REQUEST_LINE_SCHEMA,
 )
 
@@ -29,6 +29,11 @@ def read_request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_LINE_SCHEMA).parquet(table_path(tables_dir, "request_lines"))
 
 
+def read_click_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks on the requests of ``request_lines`` as reported, repeats included."""
+    return spark.read.schema(CLICK_LOG_SCHEMA).parquet(table_path(tables_dir, "click_log"))
+
+
 def read_interest_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The interest dictionary table as stored (untrimmed)."""
     return spark.read.schema(INTEREST_DICTIONARY_SCHEMA).parquet(table_path(tables_dir, "interest_codes"))

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["bid_requests", "request_lines", "interest_codes", "carrier_codes"]
+TABLES = ["bid_requests", "request_lines", "click_log", "interest_codes", "carrier_codes"]
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from ctrlab.plans import sql as reference
 from tests.oracle import compare, first_difference
 
 MODULES = ["ctrlab.plans.cleaning", "ctrlab.plans.reports", "ctrlab.plans.sampling", "ctrlab.plans.metrics",
-           "ctrlab.plans.ingest", "ctrlab.plans.modeling"]
+           "ctrlab.plans.ingest", "ctrlab.plans.modeling", "ctrlab.plans.history"]
 
 
 def _job(name):
