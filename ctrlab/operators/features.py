@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from ctrlab.operators.ranking import dense_positions
 from ctrlab.schema import FEATURE_COLUMNS, TEXT_FEATURES
+from ctrlab.session import checkpointed
 
 #: Largest vocabulary part, in bytes of values and indexes, that is broadcast for indexing.
 BROADCAST_MAX_BYTES = 64_000_000
@@ -48,15 +49,24 @@ def text_inputs(df: DataFrame, inputs: list[str]) -> list[str]:
     return [name for name in inputs if isinstance(df.schema[name].dataType, T.StringType)]
 
 
-def build_vocabulary(df: DataFrame, features: list[str] = TEXT_FEATURES) -> DataFrame:
-    """(feature, value, row_count, value_index) for every distinct value of every feature."""
-    long = df.select(F.explode(F.array(*[
+def count_values(df: DataFrame, features: list[str] = TEXT_FEATURES, by: tuple[str, ...] = ()) -> DataFrame:
+    """(feature, value, row_count) for every distinct value of every feature, within each ``by``."""
+    long = df.select(*by, F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("value")) for f in features
-    ])).alias("_fv")).select("_fv.feature", "_fv.value")
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("row_count"))
+    ])).alias("_fv")).select(*by, "_fv.feature", "_fv.value")
+    return long.groupBy(*by, "feature", "value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def rank_values(counts: DataFrame) -> DataFrame:
+    """The vocabulary of value counts, written once: many joins read it."""
     ranked = dense_positions(counts, [F.col("row_count").desc(), F.col("value").asc()],
                              out="value_index", group_cols=["feature"])
-    return ranked.select("feature", "value", "row_count", F.col("value_index").cast("bigint"))
+    return checkpointed(ranked.select("feature", "value", "row_count", F.col("value_index").cast("bigint")))
+
+
+def build_vocabulary(df: DataFrame, features: list[str] = TEXT_FEATURES) -> DataFrame:
+    """(feature, value, row_count, value_index) for every distinct value of every feature."""
+    return rank_values(count_values(df, features))
 
 
 def vocabulary_sizes(vocabulary: DataFrame) -> dict[str, VocabularySize]:

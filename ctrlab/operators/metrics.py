@@ -49,14 +49,17 @@ def threshold_counts_binned(pairs: DataFrame, bins: int = 10, score: str = "scor
     Each run reports its lowest score with the counts at that threshold.  With fewer than
     two scores per run (or ``bins`` = 0) every distinct score is kept.  Binning is global.
     """
-    curve = threshold_counts(pairs, score, label, with_rank=True)
-    distinct = pairs.select(score).distinct().count() if bins > 0 else 0
-    run = distinct // bins if bins > 0 else 0
+    return coarse_curve(threshold_counts(pairs, score, label, with_rank=True), bins).select("threshold", "tp", "fp")
+
+
+def coarse_curve(curve: DataFrame, bins: int = 10) -> DataFrame:
+    """A threshold curve with ``rank`` in runs of ``floor(d / bins)`` of its d thresholds."""
+    run = curve.count() // bins if bins > 0 else 0
     if run < 2:
-        return curve.select("threshold", "tp", "fp")
+        return curve.drop("rank")
+    others = [F.max(name).alias(name) for name in curve.columns if name not in ("threshold", "rank", "pos", "neg")]
     return (curve.groupBy(F.floor((F.col("rank") - 1) / F.lit(run)).alias("_run"))
-            .agg(F.min("threshold").alias("threshold"), F.max("tp").alias("tp"), F.max("fp").alias("fp"))
-            .select("threshold", "tp", "fp"))
+            .agg(F.min("threshold").alias("threshold"), *others).drop("_run"))
 
 
 def precision_by_threshold(curve: DataFrame) -> DataFrame:
@@ -116,3 +119,16 @@ def area_by_group(pairs: DataFrame, group: str, score: str = "score", label: str
                                      F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
     both = F.col("positives").cast("double") * F.col("negatives")
     return sums.select(group, F.when(both > 0, F.col("_area") / both).alias("auc"), "positives", "negatives")
+
+
+def quality_by_group(scored: DataFrame, group: str, score: str = "margin") -> DataFrame:
+    """(group, requests, clicks, click_rate, mean_probability, auc) of scored rows with a 0/1 label.
+
+    ``score`` is what the rows are ranked by.
+    """
+    sums = scored.groupBy(group).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("label") == 1.0).alias("clicks"),
+        F.avg("probability").alias("mean_probability"))
+    areas = area_by_group(scored, group, score).select(F.col(group).alias("_group"), "auc")
+    return sums.join(areas, F.col(group).eqNullSafe(F.col("_group")), "left").select(
+        group, "requests", "clicks", (F.col("clicks") / F.col("requests")).alias("click_rate"), "mean_probability", "auc")

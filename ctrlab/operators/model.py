@@ -56,7 +56,8 @@ class ClickModel:
 
     def __init__(self, params: cl.CleaningParams, dicts: cl.Dictionaries, vocabulary: DataFrame,
                  sizes: dict[str, ft.VocabularySize], stages: PipelineModel, scaled_copy: bool = True,
-                 inputs: list[str] = MODEL_INPUTS, text_features: list[str] = TEXT_FEATURES):
+                 inputs: list[str] = MODEL_INPUTS, text_features: list[str] = TEXT_FEATURES,
+                 folder: str | None = None, notes: dict | None = None):
         self.params = params
         self.dicts = dicts
         self.vocabulary = vocabulary
@@ -65,6 +66,9 @@ class ClickModel:
         self.scaled_copy = scaled_copy
         self.inputs = list(inputs)
         self.text_features = list(text_features)
+        #: Where the model was loaded from, and what was noted when it was saved.
+        self.folder = folder
+        self.notes = notes or {}
 
     @property
     def feature_names(self) -> list[str]:
@@ -75,29 +79,35 @@ class ClickModel:
     @classmethod
     def fit(cls, cleaned: DataFrame, dicts: cl.Dictionaries, params: cl.CleaningParams,
             scaled_copy: bool = True, label: str = "label", inputs: list[str] = MODEL_INPUTS,
-            **classifier_overrides) -> "ClickModel":
+            vocabulary: DataFrame | None = None, **classifier_overrides) -> "ClickModel":
         """Fit vocabularies, scaler and classifier on cleaned rows with an encoded label.
 
         ``inputs`` are the columns to learn from; :func:`features.choose_inputs` lists those that
-        a table with other columns offers.
+        a table with other columns offers.  A ``vocabulary`` of the same rows saves counting them.
         """
+        return cls.fit_each([classifier_overrides], cleaned, dicts, params, scaled_copy, label, inputs, vocabulary)[0]
+
+    @classmethod
+    def fit_each(cls, settings: list[dict], cleaned: DataFrame, dicts: cl.Dictionaries, params: cl.CleaningParams,
+                 scaled_copy: bool = True, label: str = "label", inputs: list[str] = MODEL_INPUTS,
+                 vocabulary: DataFrame | None = None) -> list["ClickModel"]:
+        """A model for each of several classifier settings, on rows that are indexed once."""
         text = ft.text_inputs(cleaned, inputs)
         columns = feature_columns(inputs, text)
-        vocabulary = ft.build_vocabulary(cleaned, text).persist(StorageLevel.MEMORY_AND_DISK)
+        vocabulary = ft.build_vocabulary(cleaned, text) if vocabulary is None else vocabulary
         sizes = ft.vocabulary_sizes(vocabulary)
         indexed = ft.index_categoricals(cleaned, vocabulary, sizes, text).select(*columns, label)
         indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
+        stages = [ft.assembler("features_raw", columns)]
+        if scaled_copy:
+            stages += [ft.scaler("features_raw", "features_scaled"), ft.combiner()]
+        features = "features" if scaled_copy else "features_raw"
         try:
-            stages = [ft.assembler("features_raw", columns)]
-            if scaled_copy:
-                stages += [ft.scaler("features_raw", "features_scaled"), ft.combiner()]
-            features = "features" if scaled_copy else "features_raw"
-            lr = LogisticRegression(featuresCol=features, labelCol=label,
-                                    **{**CLASSIFIER_PARAMS, **classifier_overrides})
-            fitted = Pipeline(stages=stages + [lr]).fit(indexed)
+            fitted = [Pipeline(stages=[*stages, LogisticRegression(
+                featuresCol=features, labelCol=label, **{**CLASSIFIER_PARAMS, **overrides})]).fit(indexed) for overrides in settings]
         finally:
             indexed.unpersist()
-        return cls(params, dicts, vocabulary, sizes, fitted, scaled_copy, inputs, text)
+        return [cls(params, dicts, vocabulary, sizes, pipeline, scaled_copy, inputs, text) for pipeline in fitted]
 
     # ------------------------------------------------------------ scoring
 
@@ -137,48 +147,64 @@ class ClickModel:
 
     # ------------------------------------------------------------ persistence
 
-    def save(self, path: str) -> None:
-        """Write the model as a new version under ``path``.
+    def save(self, path: str, tables: dict[str, DataFrame] | None = None, notes: dict | None = None) -> str:
+        """Write the model as a new version under ``path`` and return the version's name.
 
-        The metadata comes last and makes the version count, so a save that stops midway leaves
-        the model saved before it in use.
+        ``tables``, such as its evaluation, and ``notes`` are kept with this version.  The metadata
+        comes last and makes the version count, so a save that stops midway leaves the model saved
+        before it in use.
         """
         spark = self.vocabulary.sparkSession
-        version = f"{path}/versions/{run_tag()}"
+        version = run_tag()
+        folder = f"{path}/versions/{version}"
         spark.createDataFrame(self.dicts.interest_pairs, "code string, label string") \
-            .write.parquet(f"{version}/dictionaries/interests")
+            .write.parquet(f"{folder}/dictionaries/interests")
         spark.createDataFrame(self.dicts.carrier_pairs, "code string, name string") \
-            .write.parquet(f"{version}/dictionaries/carriers")
-        self.vocabulary.write.parquet(f"{version}/vocabulary")
-        self.stages.write().save(f"{version}/stages")
+            .write.parquet(f"{folder}/dictionaries/carriers")
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        self.stages.write().save(f"{folder}/stages")
+        for name, table in (tables or {}).items():
+            table.write.parquet(f"{folder}/tables/{name}")
         meta = {"params": json.loads(self.params.to_json()), "sizes": self.sizes,
-                "scaled_copy": self.scaled_copy, "features": self.feature_names,
-                "inputs": self.inputs, "text_features": self.text_features, "saved_at": time.time_ns(), "folder": version}
-        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{version}/metadata")
+                "scaled_copy": self.scaled_copy, "features": self.feature_names, "inputs": self.inputs,
+                "text_features": self.text_features, "saved_at": time.time_ns(), "notes": notes or self.notes}
+        spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{folder}/metadata")
+        return version
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ClickModel":
-        """Read the last model saved under ``path``; :class:`ModelNotFoundError` if there is none.
-
-        Any other failure to read it is raised as it is.
-        """
+    def versions(cls, spark: SparkSession, path: str) -> dict[str, dict]:
+        """Metadata of the finished versions under ``path`` by name, oldest first."""
         try:
-            saved = spark.read.text(f"{path}/versions/*/metadata").collect()
+            saved = spark.read.text(f"{path}/versions/*/metadata").select("value", "_metadata.file_path").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             saved = []
-        if not saved:
-            raise ModelNotFoundError(f"no click model at {path}")
-        meta = max((json.loads(row["value"]) for row in saved), key=lambda m: m["saved_at"])
-        version = meta["folder"]
-        interests = [(r[0], r[1]) for r in spark.read.parquet(f"{version}/dictionaries/interests").collect()]
-        carriers = [(r[0], r[1]) for r in spark.read.parquet(f"{version}/dictionaries/carriers").collect()]
-        vocabulary = spark.read.parquet(f"{version}/vocabulary")
-        stages = PipelineModel.load(f"{version}/stages")
-        return cls(cl.CleaningParams(**meta["params"]), cl.Dictionaries(interests, carriers), vocabulary,
-                   {k: ft.VocabularySize(*v) for k, v in meta["sizes"].items()}, stages, bool(meta["scaled_copy"]),
-                   meta.get("inputs", MODEL_INPUTS), meta["text_features"])
+        found = {row["file_path"].split("/")[-3]: json.loads(row["value"]) for row in saved}
+        return dict(sorted(found.items(), key=lambda item: item[1]["saved_at"]))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, version: str | None = None) -> "ClickModel":
+        """Read a version saved under ``path``, the last one if none is named.
+
+        :class:`ModelNotFoundError` if there is none; any other failure to read it is raised as it
+        is.  All files are taken from ``path``, so a copied folder is a model of its own.
+        """
+        saved = cls.versions(spark, path)
+        version = version or next(reversed(saved), None)
+        if version not in saved:
+            raise ModelNotFoundError(f"no click model {version or ''} at {path}")
+        meta, folder = saved[version], f"{path}/versions/{version}"
+        interests = [(r[0], r[1]) for r in spark.read.parquet(f"{folder}/dictionaries/interests").collect()]
+        carriers = [(r[0], r[1]) for r in spark.read.parquet(f"{folder}/dictionaries/carriers").collect()]
+        return cls(cl.CleaningParams(**meta["params"]), cl.Dictionaries(interests, carriers),
+                   spark.read.parquet(f"{folder}/vocabulary"), {k: ft.VocabularySize(*v) for k, v in meta["sizes"].items()},
+                   PipelineModel.load(f"{folder}/stages"), bool(meta["scaled_copy"]), meta["inputs"], meta["text_features"],
+                   folder, meta["notes"])
+
+    def saved_table(self, name: str) -> DataFrame:
+        """A table that was saved with this version."""
+        return self.vocabulary.sparkSession.read.parquet(f"{self.folder}/tables/{name}")
 
 
 def required_columns() -> list[str]:

@@ -11,22 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from ctrlab.operators import cleaning as cl
 from ctrlab.operators import features as ft
 from ctrlab.operators import metrics as mt
 from ctrlab.operators import sampling as sp
 from ctrlab.operators.model import ClickModel, ModelNotFoundError, check_required
+from ctrlab.operators.reports import event_seconds, utc_hour_of
 from ctrlab.plans.common import dictionaries, output_path
 from ctrlab.plans.ingest import ingest_lines, parsed_scoring_requests
 from ctrlab.schema import FEATURE_COLUMNS, MODEL_INPUTS, TEXT_FEATURES
+from ctrlab.session import checkpointed
 from ctrlab.sources import request_lines as rl
 from ctrlab.sources.sinks import read_csv, write_csv, write_table
-from ctrlab.sources.tables import read_bid_requests, read_request_lines
+from ctrlab.sources.tables import fingerprint, read_bid_requests, read_request_lines
 
 SPLIT_WEIGHTS = (0.8, 0.2)
 SPLIT_SEED = 1
+#: Tables that the click model is made from.
+TRAINING_TABLES = ("bid_requests", "interest_codes", "carrier_codes")
 
 
 def model_path(spark: SparkSession, tables_dir: str, name: str = "click_model") -> str:
@@ -41,7 +44,7 @@ def _cleaned_all(spark: SparkSession, tables_dir: str, params: cl.CleaningParams
 
 
 def _indexed_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = _cleaned_all(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    cleaned = _cleaned_all(spark, tables_dir)
     vocabulary = ft.build_vocabulary(cleaned)
     return ft.index_categoricals(cleaned, vocabulary, ft.vocabulary_sizes(vocabulary))
 
@@ -92,16 +95,22 @@ def _fit_and_save(spark: SparkSession, tables_dir: str) -> tuple[ClickModel, Dat
     params = cl.fit_cleaning_params(read_bid_requests(spark, tables_dir).select("bidfloor", "timestamp"))
     train = _labelled_split(spark, tables_dir, params)[0]
     model = ClickModel.fit(train, dictionaries(spark, tables_dir), params)
-    model.save(model_path(spark, tables_dir, "fit_click_model"))
+    model.save(model_path(spark, tables_dir, "fit_click_model"),
+               notes={"tables": fingerprint(spark, tables_dir, *TRAINING_TABLES)})
     return model, train
 
 
 def _fitted_model(spark: SparkSession, tables_dir: str) -> ClickModel:
-    """The model that :func:`fit_click_model` saved for these tables, fitted now if there is none."""
+    """The model that :func:`fit_click_model` saved for these tables.
+
+    It is fitted now if there is none, or if the tables have changed since.
+    """
     try:
-        return ClickModel.load(spark, model_path(spark, tables_dir, "fit_click_model"))
+        model = ClickModel.load(spark, model_path(spark, tables_dir, "fit_click_model"))
     except ModelNotFoundError:
         return _fit_and_save(spark, tables_dir)[0]
+    same = model.notes.get("tables") == fingerprint(spark, tables_dir, *TRAINING_TABLES)
+    return model if same else _fit_and_save(spark, tables_dir)[0]
 
 
 def fit_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,6 +143,18 @@ def prediction_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_rows(scored).select("request_id", *MODEL_INPUTS, "prediction", "probability")
 
 
+def score_drift_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean click probability and actual click rate of the test side by UTC hour of the event."""
+    model = _fitted_model(spark, tables_dir)
+    requests = read_bid_requests(spark, tables_dir)
+    hour = utc_hour_of(event_seconds(F.col("timestamp")))
+    test = sp.random_split(requests, SPLIT_WEIGHTS, SPLIT_SEED, key="request_id")[1].withColumn("event_hour", hour)
+    scored = model.score_cleaned(cl.encode_label(model.clean(test.where("event_hour is not null"))))
+    return (scored.groupBy("event_hour").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("label").cast("bigint").alias("clicks"), F.avg("label").alias("click_rate"),
+        F.avg("probability").alias("mean_probability")))
+
+
 def export_rows(scored: DataFrame) -> DataFrame:
     """Key, the fourteen cleaned inputs rendered as text, probability and prediction."""
     texts = [cl.C.as_text(F.col(c), scored.schema[c].dataType).alias(c) for c in MODEL_INPUTS]
@@ -144,31 +165,28 @@ def export_rows(scored: DataFrame) -> DataFrame:
 
 def train_model(raw: DataFrame, dicts: cl.Dictionaries, path: str) -> DataFrame:
     """Training job on a raw labelled log: keyed 80/20 split, means fitted on the training rows,
-    model fitted on the training rows only, holdout evaluation, model and evaluation saved.
+    model fitted on the training rows only, holdout evaluation, all saved as one version.
 
     Returns one summary row.
     """
     spark = raw.sparkSession
     train_raw, test_raw = sp.random_split(raw, SPLIT_WEIGHTS, SPLIT_SEED, key="request_id")
     params = cl.fit_cleaning_params(train_raw.select("bidfloor", "timestamp"))
-    train = cl.encode_label(cl.clean_requests(train_raw, dicts, params)).persist(StorageLevel.MEMORY_AND_DISK)
+    train = cl.encode_label(cl.clean_requests(train_raw, dicts, params))
     test = cl.encode_label(cl.clean_requests(test_raw, dicts, params))
     model = ClickModel.fit(train, dicts, params)
-    model.save(path)
 
     pairs = model.score_cleaned(test).select(F.col("margin").alias("score"), "label")
-    write_table(pairs, f"{path}/evaluation/holdout_scores")
-    pairs = spark.read.parquet(f"{path}/evaluation/holdout_scores")
-    write_table(mt.with_rates(mt.threshold_counts(pairs, with_totals=True)), f"{path}/evaluation/curve")
-    auc = mt.area_under_curve(spark.read.parquet(f"{path}/evaluation/curve")).first()
+    curve = checkpointed(mt.threshold_counts(pairs, with_totals=True, with_rank=True))
+    auc = mt.area_under_curve(curve).first()
     summary = spark.createDataFrame(
-        [(train.count(), int(auc["positives"] + auc["negatives"]), int(auc["positives"]),
+        [(params.n_rows, int(auc["positives"] + auc["negatives"]), int(auc["positives"]),
           len(model.feature_names), params.bidfloor_mean, params.timestamp_mean, auc["auc"])],
         "train_rows bigint, test_rows bigint, test_positives bigint, n_features int, "
         "bidfloor_mean double, timestamp_mean double, test_auc double")
-    write_table(summary, f"{path}/evaluation/summary")
-    train.unpersist()
-    return spark.read.parquet(f"{path}/evaluation/summary")
+    version = model.save(path, notes={"train_rows": params.n_rows}, tables={
+        "summary": summary, "curve": mt.with_rates(curve), "coarse_curve": mt.with_rates(mt.coarse_curve(curve))})
+    return ClickModel.load(spark, path, version).saved_table("summary")
 
 
 def train_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,6 +195,34 @@ def train_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                        model_path(spark, tables_dir))
 
 
+def model_holdout_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 at about ten thresholds, as the training job saved them.
+
+    Fails with :class:`ModelNotFoundError` before that job has run.
+    """
+    model = ClickModel.load(spark, model_path(spark, tables_dir))
+    return model.saved_table("coarse_curve").select("threshold", "precision", "recall", "f1")
+
+
+def train_on_table(table: DataFrame, path: str, label: str = "label", key: str = "request_id") -> DataFrame:
+    """Training job on a table with columns of any name; the model is saved under ``path``.
+
+    All columns of text, numbers or flags but ``label`` (1.0 for a click) and ``key`` are features.
+    Returns one row per feature: (feature, position, indexed, vocabulary_size, test_auc).
+    """
+    inputs = ft.choose_inputs(table, exclude=[label, key])
+    train, test = sp.random_split(table, SPLIT_WEIGHTS, SPLIT_SEED, key=key)
+    model = ClickModel.fit(train, cl.Dictionaries([], []), cl.CleaningParams(), label=label, inputs=inputs)
+    scored = model.score_cleaned(test).select(F.col("margin").alias("score"), F.col(label).alias("label"))
+    auc = mt.area_under_roc(scored).first()["auc"]
+    rows = [(name, k, name in model.text_features, model.sizes[name].values if name in model.sizes else None, auc)
+            for k, name in enumerate(inputs)]
+    features = table.sparkSession.createDataFrame(
+        rows, "feature string, position int, indexed boolean, vocabulary_size bigint, test_auc double")
+    model.save(path, tables={"features": features})
+    return features
+
+
 def train_on_files(spark: SparkSession, path: str, dicts: cl.Dictionaries, model_dir: str, parsed_path: str,
                    quarantine_path: str) -> DataFrame:
     """Train on labelled JSON Lines files at ``path``; malformed lines go to the quarantine.

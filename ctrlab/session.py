@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[str, str] = {}
 
@@ -73,6 +73,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     shared_root(spark)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder, for tables that several steps read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, e.g. ``work_path(spark, "models", tag)``."""
     return "/".join([shared_root(spark), "ctrlab", *parts])

@@ -8,6 +8,7 @@ to the columns a query selects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ctrlab.schema import (
     BID_REQUEST_SCHEMA, CARRIER_DICTIONARY_SCHEMA, CLICK_LOG_SCHEMA, INTEREST_DICTIONARY_SCHEMA,
@@ -42,3 +43,14 @@ def read_interest_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_carrier_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The carrier dictionary table as stored (untrimmed)."""
     return spark.read.schema(CARRIER_DICTIONARY_SCHEMA).parquet(table_path(tables_dir, "carrier_codes"))
+
+
+def fingerprint(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A text that changes when files of the named tables are added, removed or replaced.
+
+    Only the file listing is read: path, size and time of change.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(tables_dir, name) for name in names]))
+    row = files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return "-".join(map(str, row))

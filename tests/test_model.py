@@ -1,3 +1,5 @@
+import shutil
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from ctrlab.operators import metrics as mt
 from ctrlab.operators.model import ClickModel, ModelNotFoundError
 from ctrlab.operators import features as ft
 from ctrlab.plans.common import dictionaries
-from ctrlab.plans.modeling import train_model
+from ctrlab.plans.modeling import (TRAINING_TABLES, model_coefficients, prediction_table, score_drift_by_hour, score_requests,
+                                    train_model)
 from ctrlab.sources.tables import read_bid_requests
 
 
@@ -83,9 +86,44 @@ def test_scaler_divides_by_sample_std(spark):
     assert [r["s"] for r in out] == [[0.5, 0.0], [1.5, 0.0], [2.5, 0.0]]
 
 
-def test_holdout_auc_uses_exact_curve(spark, trained):
+def test_evaluation_belongs_to_its_version(spark, trained):
     path, s = trained
-    pairs = spark.read.parquet(f"{path}/evaluation/holdout_scores")
-    assert abs(mt.area_under_roc(pairs).first()["auc"] - s["test_auc"]) < 1e-12
-    curve = spark.read.parquet(f"{path}/evaluation/curve")
-    assert set(curve.columns) >= {"threshold", "tp", "fp", "precision", "recall", "f1"}
+    model = ClickModel.load(spark, path)
+    curve = model.saved_table("curve")
+    assert abs(mt.area_under_curve(curve).first()["auc"] - s["test_auc"]) < 1e-12
+    coarse = sorted(model.saved_table("coarse_curve").collect(), key=lambda row: row["threshold"])
+    assert 10 <= len(coarse) <= 15
+    assert coarse[0]["recall"] == 1 and coarse[0]["precision"] == pytest.approx(s["test_positives"] / s["test_rows"])
+    assert all(a["recall"] >= b["recall"] for a, b in zip(coarse, coarse[1:]))
+
+
+def test_copied_model_reads_its_own_files(spark, trained, tmp_path):
+    path, _ = trained
+    shutil.copytree(path, tmp_path / "first")
+    shutil.move(tmp_path / "first", tmp_path / "copy")
+    copy = ClickModel.load(spark, str(tmp_path / "copy"))
+    assert all(str(tmp_path / "copy") in name for name in copy.vocabulary.inputFiles())
+    old = next(iter(ClickModel.versions(spark, str(tmp_path / "copy"))))
+    new = copy.save(str(tmp_path / "copy"), notes={"made": "later"})
+    assert ClickModel.load(spark, str(tmp_path / "copy")).notes == {"made": "later"}
+    assert ClickModel.load(spark, str(tmp_path / "copy"), old).folder.endswith(old) and new != old
+    with pytest.raises(ModelNotFoundError):
+        ClickModel.load(spark, str(tmp_path / "copy"), "unknown")
+
+
+def test_changed_table_leads_to_a_new_fit(spark, small_dir, tmp_path):
+    for name in TRAINING_TABLES:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    tables_dir = str(tmp_path)
+    before = model_coefficients(spark, tables_dir).collect()
+    assert model_coefficients(spark, tables_dir).collect() == before
+    # Made up for the test: every label reversed.
+    flipped = read_bid_requests(spark, small_dir).withColumn("label", F.when(F.col("label") == "true", "false").otherwise("true"))
+    flipped.write.mode("overwrite").parquet(str(tmp_path / "bid_requests.parquet"))
+    assert model_coefficients(spark, tables_dir).collect() != before
+    scored = score_requests(spark, tables_dir)
+    assert scored.where("probability > 0.5").count() > scored.count() / 2
+    exported = prediction_table(spark, tables_dir)
+    assert exported.count() == scored.count() and exported.columns[:2] == ["request_id", "appOrSite"]
+    drift = score_drift_by_hour(spark, tables_dir).collect()
+    assert all(0 <= row.mean_probability <= 1 and row.click_rate == row.clicks / row.requests for row in drift)
