@@ -235,6 +235,18 @@ def train_on_files(spark: SparkSession, path: str, dicts: cl.Dictionaries, model
     return train_model(requests.withColumn("request_id", own_id), dicts, model_dir)
 
 
+def train_from_files(spark: SparkSession, path: str, dicts: cl.Dictionaries, folder: str) -> DataFrame:
+    """:func:`train_on_files` with its tables under ``folder`` (``model``, ``parsed``, ``malformed``).
+
+    One row: all lines, the malformed ones set aside, and the figures of the training.
+    """
+    summary = train_on_files(spark, path, dicts, f"{folder}/model", f"{folder}/parsed", f"{folder}/malformed")
+    parsed, malformed = (spark.read.parquet(f"{folder}/{name}").count() for name in ("parsed", "malformed"))
+    return summary.select(
+        F.lit(parsed + malformed).cast("bigint").alias("lines"), F.lit(malformed).cast("bigint").alias("malformed"),
+        "train_rows", "test_rows", "test_positives", "bidfloor_mean", "timestamp_mean", "test_auc")
+
+
 #: Columns of the prediction export: key, the fourteen cleaned inputs as text, probability, prediction.
 SCORE_EXPORT_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType())]
