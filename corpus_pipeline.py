@@ -15,33 +15,46 @@ from ctrlab.llm.near_copies import drop_near_copies
 from ctrlab.llm.packing import pack_documents
 from ctrlab.llm.quality import drop_poor_texts
 from ctrlab.llm.queries import SOURCE_WEIGHTS, tokenizer_file
+from ctrlab.llm.tables import with_plain_names
 from ctrlab.session import run_tag, work_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; missing, empty and very short texts do not."""
     return drop_poor_texts(docs)
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, the one with the largest id; a missing text equals an empty one."""
     return drop_exact_copies(docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Documents without words are like no other.
+    """
     return drop_near_copies(docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources holds them."""
-    copies = mix_sources(docs, SOURCE_WEIGHTS).select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(docs.columns))
+    """Documents as often as the mix of sources holds them.
+
+    Those without a source form a source of their own.  Of rows with equal ids, whose copies cannot
+    be told apart, all are repeated as often as one of them.
+    """
+    return with_plain_names(_mixed, docs, doc_id="doc_id", text="text", source="source")
+
+
+def _mixed(docs: DataFrame, doc_id: str, text: str, source: str) -> DataFrame:
+    copies = mix_sources(docs, SOURCE_WEIGHTS, doc_id=doc_id, text=text, source=source).select(
+        F.col(doc_id).alias("id"), "copies").dropDuplicates(["id"])
+    return (docs.join(copies, F.col(doc_id).eqNullSafe(F.col("id")))
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places of all documents in sequences of 4096 tokens."""
+    """Places of all documents in sequences of 4096 tokens; repeated ones are packed each time."""
     return pack_documents(docs, tokenizer_file())
 
 

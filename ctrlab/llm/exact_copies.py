@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ctrlab.llm.tables import stored
+from ctrlab.llm.tables import stored, with_plain_names
 
 BITS_PER_DOCUMENT = 16
 #: 512 MB, enough for 270 million documents at the full number of bits each.
@@ -91,8 +91,13 @@ def mark_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def drop_exact_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each text, the one with the largest id.
 
-    Only rows that may have a copy are shuffled, and copies meet in partial aggregates first.
+    Of equal texts with the same id any one row stays.  Only rows that may have a copy are shuffled,
+    and copies meet in partial aggregates first.
     """
+    return with_plain_names(_first_of_equal, docs, doc_id=doc_id, text=text)
+
+
+def _first_of_equal(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     digest = stored(docs.select(normalized_digest(text).alias("_key")))
     rows = possibly_repeated(docs.withColumn("_key", normalized_digest(text)), "_key", repeat_filters(digest, "_key"))
     whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns))

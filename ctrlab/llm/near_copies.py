@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrlab.llm.components import connected_components
-from ctrlab.llm.tables import broadcast_if_small, stored
+from ctrlab.llm.tables import broadcast_if_small, stored, with_plain_names
 from ctrlab.llm.text import Words, mix, slices
 
 #: A shingle in more than one of this many documents is common.  At most this many times the
@@ -282,6 +282,11 @@ def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Of rows with equal ids one stays.  Rows without an id cannot be told apart and all stay.
     """
+    return with_plain_names(lambda plain, **roles: _first_of_similar(plain, **roles, words=words, percent=percent),
+                            docs, doc_id=doc_id, text=text)
+
+
+def _first_of_similar(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
     found = near_copy_components(docs, doc_id, text, words, percent).groupBy(F.col(doc_id).alias("_id")).agg(
         F.min("component_id").alias("_name"), F.count("*").alias("_rows"))
     found = stored(found.where((F.col("_id") != F.col("_name")) | (F.col("_rows") > 1) & F.col("_id").isNotNull()))

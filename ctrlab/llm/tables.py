@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,15 @@ def broadcast_if_small(df: DataFrame, most: int = 500_000) -> DataFrame:
     With more rows it takes part in a join like any other table.
     """
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def with_plain_names(operator: Callable[..., DataFrame], docs: DataFrame, **roles: str) -> DataFrame:
+    """What ``operator`` returns of the rows of ``docs``, with their columns whatever these are called.
+
+    The operator sees columns named c0, c1 and so on, so none clashes with its own.  ``roles`` are
+    its arguments that name columns.
+    """
+    plain = docs.toDF(*(f"c{k}" for k in range(len(docs.columns))))
+    name = dict(zip(docs.columns, plain.columns))
+    found = operator(plain, **{role: name[column] for role, column in roles.items()})
+    return found.select(plain.columns).toDF(*docs.columns)
