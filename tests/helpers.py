@@ -14,11 +14,10 @@ INTERESTS = [
     ("IAB20", "Travel"), ("IAB20-3", "Air Travel"), ("IAB26", "Illegal Content"), ("IAB26-1", "Illegal Content"),
 ]
 
-# Carriers made up for the tests: code, brand, operator (one NO_BRAND brand, one NO_BRAND operator).
+# Carriers and codes made up for the tests (code, brand, operator); only 208-01 is real, as the alias 208-1 stands for it.
 CARRIERS = [
-    ("208-01", "Lumo", "Lumo Reseaux"), ("208-06", "NO_BRAND", "Tellara"), ("208-10", "Voxi", "Voxi Mobile"),
-    ("208-15", "Pico", "Pico Net"), ("208-91", "Lumo", "Lumo Reseaux"),
-    ("208-92", "Cercle Radio Nord", "NO_BRAND"), ("302-720", "Maplecell", "Maplecell Inc"),
+    ("901-77", "NO_BRAND", "Harbourline"), ("655-3", "Quill", "Quill"), ("208-01", "Fennec", "Fennec Wireless"),
+    ("440-512", "Ostara South", "NO_BRAND"), ("274-09", "Fennec", "Ostara South"),
 ]
 
 

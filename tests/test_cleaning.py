@@ -29,11 +29,11 @@ def test_decode_interests_exact_and_substring(spark):
 
 
 def test_decode_network(spark):
-    values = ["208-1", "208-06", "208-15", "208-2", "310-260", None, "208-101", "", "208-92"]
+    values = ["208-1", "901-77", "655-3", "208-2", "310-260", None, "208-101", "", "440-512"]
     df = requests_df(spark, [request_row(i, network=v) for i, v in enumerate(values)])
     assert _col(cl.decode_network(df, dictionaries()), "network") == [
-        "Lumo", "Tellara", "Pico", "208-2", "310-260", "no-value", "208-101", "",
-        "Cercle Radio Nord"]
+        "Fennec", "Harbourline", "Quill", "208-2", "310-260", "no-value", "208-101", "",
+        "Ostara South"]
 
 
 def test_normalize_os(spark):
@@ -109,25 +109,25 @@ def test_fill_strings_and_stringify(spark):
 
 
 def test_dictionary_readers_trim_and_reject_duplicates(spark, tmp_path):
-    raw = spark.createDataFrame([(" 208-01\t", " NO_BRAND", "Lumo "), ("208-10", "Voxi \t", "Voxi")],
+    raw = spark.createDataFrame([(" 655-3\t", " NO_BRAND", "Quill "), ("274-09", "Fennec \t", "Ostara South")],
                                 "code string, brand string, operator string")
     names = {r["code"]: r["name"] for r in D.carrier_names(D.read_carrier_dictionary(raw)).collect()}
-    assert names == {"208-01": "Lumo", "208-10": "Voxi"}
+    assert names == {"655-3": "Quill", "274-09": "Fennec"}
     dupes = spark.createDataFrame([("IAB2", "Automotive"), (" IAB2", "Cars")], "code string, label string")
     with pytest.raises(D.DuplicateCodeError):
         D.read_interest_dictionary(dupes)
-    # A made-up carrier file: French header, padded fields and a trailing comma.
+    # A made-up carrier file: non-ASCII header, padded fields and a trailing comma.
     path = tmp_path / "carriers.csv"
-    path.write_text("Code Réseau , Marque , Opérateur\n208-06, NO_BRAND, Tellara\n208-91,Lumo,Lumo,\n",
+    path.write_text("Número , brand , run by\n274-09,Fennec,Ostara South,\n901-77, NO_BRAND, Harbourline\n",
                     encoding="utf-8")
     loaded = {r["code"]: (r["brand"], r["operator"]) for r in D.load_carrier_csv(spark, str(path)).collect()}
-    assert loaded == {"208-06": ("NO_BRAND", "Tellara"), "208-91": ("Lumo", "Lumo")}
+    assert loaded == {"901-77": ("NO_BRAND", "Harbourline"), "274-09": ("Fennec", "Ostara South")}
 
 
 def test_carrier_fixture_names(spark):
     raw = spark.createDataFrame(CARRIERS, "code string, brand string, operator string")
     names = {r["code"]: r["name"] for r in D.carrier_names(raw).collect()}
-    assert names["208-06"] == "Tellara" and names["208-92"] == "Cercle Radio Nord"
+    assert names["901-77"] == "Harbourline" and names["440-512"] == "Ostara South"
 
 
 def test_nan_is_not_counted_in_mean(spark):
