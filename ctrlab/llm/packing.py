@@ -2,14 +2,12 @@
 
 Documents are tokenized where they lie; a document longer than a sequence is cut.  How the
 pieces share sequences depends only on how many there are of each length, and a table of
-lengths has at most as many rows as a sequence has tokens.  Bin completion works on that table:
-it fills the sequence around the longest piece left, and uses each filling as often as the
-counts allow.  The plan then tells every piece its place from its rank among equally long ones.
+lengths has at most as many rows as a sequence has tokens.  Bin completion works on that table.
+Its plan then tells every piece its place from its rank among equally long ones.
 """
 
 from __future__ import annotations
 
-import bisect
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
 
+from ctrlab.llm.bin_completion import complete_bins
 from ctrlab.llm.tables import stored
 from ctrlab.llm.text import Words, slices
 
@@ -146,60 +145,20 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", tex
     return docs.select(doc_id, text).mapInArrow(run, StructType(fields))
 
 
-def best_filling(room: int, lengths: list[int], counts: dict[int, int]) -> list[int]:
-    """Lengths that fill ``room`` best, longest first.
-
-    ``lengths`` is ascending and ``counts`` says how many pieces have each.  Bit s of a number
-    tells whether pieces up to some length can fill s tokens, so no filling is missed.  Of equally
-    full ones the one with the longest pieces dominates: short pieces are easier to place later.
-    """
-    usable = lengths[:bisect.bisect_right(lengths, room)]
-    within = (1 << (room + 1)) - 1
-    sums = [1]
-    for length in usable:
-        reached, most, step = sums[-1], min(counts[length], room // length), 1
-        while most:
-            step = min(step, most)
-            reached |= reached << (step * length) & within
-            most -= step
-            step *= 2
-        sums.append(reached)
-    left = sums[-1].bit_length() - 1
-    best: list[int] = []
-    for length, shorter in zip(reversed(usable), reversed(sums[:-1])):
-        times = min(counts[length], left // length)
-        while not shorter >> (left - times * length) & 1:
-            times -= 1
-        best += [length] * times
-        left -= times * length
-    return best
-
-
 def plan_sequences(counts: dict[int, int], length: int) -> list[tuple[int, int, int, int, int]]:
     """Places for ``counts[n]`` pieces of each length n.
 
     Rows (length, first rank, pieces per sequence, first sequence, offset): pieces of this
     length from this rank on go to sequences from the first one on, so many to each.
     """
-    counts = {n: k for n, k in counts.items() if k}
-    lengths = sorted(counts)
     taken = dict.fromkeys(counts, 0)
     places, sequence = [], 0
-    while lengths:
-        longest = lengths[-1]
-        counts[longest] -= 1
-        filling = [longest, *best_filling(length - longest, lengths, counts)]
-        counts[longest] += 1
-        each = {n: filling.count(n) for n in filling}
-        times = min(counts[n] // k for n, k in each.items())
+    for filling, times in complete_bins(counts, length):
         offset = 0
-        for n, k in each.items():
+        for n, k in filling.items():
             places.append((n, taken[n], k, sequence, offset))
             offset += n * k
             taken[n] += k * times
-            counts[n] -= k * times
-            if not counts[n]:
-                lengths.remove(n)
         sequence += times
     return places
 
