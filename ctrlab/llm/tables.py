@@ -30,18 +30,6 @@ def in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
     return df.coalesce(1 + rows // ROWS_A_TASK)
 
 
-def bounded_table(df: DataFrame, most: int) -> DataFrame:
-    """The rows of a table that has at most ``most``, held by the driver.
-
-    It is safe to broadcast.  A larger table is an error: it is not the kind of table that the
-    caller takes it for.
-    """
-    rows = df.limit(most + 1).collect()
-    if len(rows) > most:
-        raise ValueError(f"expected at most {most} rows of {df.columns}")
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
 def broadcast_if_small(df: DataFrame, most: int = 500_000) -> DataFrame:
     """``df``, a stored table of a few numbers a row, to be broadcast if it has few rows.
 
