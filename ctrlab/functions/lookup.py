@@ -1,19 +1,27 @@
 """Dictionary lookups as constant map expressions.
 
 A dictionary (interest taxonomy, carrier codes) is a small dimension: its size is bounded by
-the domain, not by the request volume.  It is folded into a literal ``map`` that Catalyst
-constant-folds, so every task looks tokens up locally without a join or a shuffle.  The size
-is checked before the dictionary leaves the cluster; a dictionary beyond the bound is
-refused rather than shipped to every task.
+the domain, not by the request volume.  It is folded into a literal that Catalyst
+constant-folds, so every task looks tokens up locally without a join or a shuffle.  A map is
+searched from its start, so the literal is an array of many small maps and a key's checksum tells
+which of them holds it: a lookup takes as long in a large dictionary as in a small one.
+
+The size is checked before the dictionary leaves the cluster; one beyond the bound is refused
+rather than shipped to every task.
 """
 
 from __future__ import annotations
 
+import json
+from zlib import crc32
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Largest dictionary folded into a map expression (entries).
-MAX_MAP_ENTRIES = 100_000
+MAX_MAP_ENTRIES = 1_000_000
+#: Entries of each small map, on average.
+ENTRIES_A_MAP = 4
 
 
 class DictionaryTooLargeError(ValueError):
@@ -34,13 +42,14 @@ def sql_string(text: str) -> str:
 
 
 def literal_map(pairs: list[tuple[str, str]]) -> Column:
-    """A constant ``map<string,string>`` column from (key, value) pairs.
+    """A constant for :func:`lookup` that holds (key, value) pairs: an array of small maps.
 
-    Built from one SQL expression, so the map costs one parse instead of a call per entry.
+    It is parsed from one JSON text, so it costs one call however many entries there are.
     """
-    keys = ", ".join(sql_string(k) for k, _ in pairs)
-    values = ", ".join(sql_string(v) for _, v in pairs)
-    return F.expr(f"map_from_arrays(CAST(array({keys}) AS array<string>), CAST(array({values}) AS array<string>))")
+    maps: list[dict[str, str]] = [{} for _ in range(1 + len(pairs) // ENTRIES_A_MAP)]
+    for key, value in pairs:
+        maps[crc32(key.encode()) % len(maps)][key] = value
+    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,string>>")
 
 
 def literal_pairs(pairs: list[tuple[str, str]], first: str, second: str) -> Column:
@@ -49,12 +58,7 @@ def literal_pairs(pairs: list[tuple[str, str]], first: str, second: str) -> Colu
     return F.expr(f"CAST(array({items}) AS array<struct<{first}:string,{second}:string>>)")
 
 
-def dictionary_map(df: DataFrame, key: str, value: str, limit: int = MAX_MAP_ENTRIES) -> Column:
-    """Fold a (key, value) dimension table into a constant map column, after a size check."""
-    rows = collect_bounded(df.select(key, value), limit)
-    return literal_map([(r[0], r[1]) for r in rows])
-
-
-def lookup(map_col: Column, key: Column) -> Column:
-    """Value for ``key`` in ``map_col``, NULL when absent (never an error under ANSI mode)."""
-    return F.try_element_at(map_col, key)
+def lookup(maps: Column, key: Column) -> Column:
+    """Value for ``key`` in a :func:`literal_map`, NULL when absent (never an error under ANSI mode)."""
+    place = (F.crc32(key) % F.size(maps)).cast("int") + 1
+    return F.try_element_at(F.try_element_at(maps, place), key)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrlab.functions import cleaners as C
-from ctrlab.functions.lookup import collect_bounded
+from ctrlab.functions.lookup import collect_bounded, literal_map, lookup
 
 
 #: Epoch-second values above this are millisecond mistakes and have no usable event time.
@@ -152,7 +152,8 @@ def os_value_mapping(df: DataFrame) -> DataFrame:
 
 def unknown_interest_codes(df: DataFrame, codes: list[str]) -> DataFrame:
     """Interest tokens that no dictionary code decodes: occurrences and rows carrying them."""
-    unknown = F.filter(interest_tokens(F.col("interests")), lambda t: ~t.isin(*codes) if codes else F.lit(True))
+    known = literal_map([(code, code) for code in codes])
+    unknown = F.filter(interest_tokens(F.col("interests")), lambda t: lookup(known, t).isNull())
     per_row = (df.filter(F.col("interests").isNotNull()).select(unknown.alias("u"))
                .select("u", F.explode(F.array_distinct("u")).alias("token")))
     occurrences = F.size(F.filter(F.col("u"), lambda x: x == F.col("token")))
@@ -163,7 +164,7 @@ def unknown_interest_codes(df: DataFrame, codes: list[str]) -> DataFrame:
 def unknown_network_codes(df: DataFrame, codes: list[str]) -> DataFrame:
     """Raw carrier codes that the dictionary does not know (after the alias), with row counts."""
     resolved = C.resolve_carrier_alias(F.col("network"))
-    unknown = ~resolved.isin(*codes) if codes else F.lit(True)
+    unknown = lookup(literal_map([(code, code) for code in codes]), resolved).isNull()
     return (df.filter(F.col("network").isNotNull() & unknown)
             .groupBy("network").agg(F.count(F.lit(1)).alias("requests")))
 
