@@ -39,3 +39,8 @@ def click_rate_by_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def label_new_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The new requests of the well-formed lines, labelled by the click log."""
     return label_requests(well_formed(read_request_lines(spark, tables_dir)), read_click_log(spark, tables_dir))
+
+
+def fill_from_user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cities, carriers and operating systems, filled from the same user's earlier requests."""
+    return hs.fill_from_history(dedupe_requests(read_bid_requests(spark, tables_dir)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ctrlab.operators import dedupe as dd
 from ctrlab.operators import profiling as pf
+from ctrlab.operators import reach as rc
 from ctrlab.operators import reports as rp
 from ctrlab.operators.cleaning import fit_cleaning_params
 from ctrlab.plans.common import carrier_dictionary, dictionaries, interest_dictionary
@@ -105,3 +106,8 @@ def dedupe_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_request_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dd.duplicate_request_report(read_bid_requests(spark, tables_dir))
+
+
+def reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty publishers that together reach the most users, in the order to book them."""
+    return rc.reach_plan(read_bid_requests(spark, tables_dir))
