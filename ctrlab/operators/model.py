@@ -30,6 +30,7 @@ from ctrlab.operators import cleaning as cl
 from ctrlab.operators import features as ft
 from ctrlab.schema import FEATURE_COLUMNS, MODEL_INPUTS, TEXT_FEATURES
 from ctrlab.session import run_tag
+from ctrlab.sources.sinks import write_table
 
 #: Classifier settings: at most 10 iterations, tolerance 0.01, no regularisation,
 #: internal standardisation, threshold 0.5.
@@ -51,6 +52,15 @@ def feature_columns(inputs: list[str], text_features: list[str]) -> list[str]:
     return [f"{name}index" if name in text_features else name for name in inputs]
 
 
+def click_pipeline(columns: list[str], scaled_copy: bool = True, label: str = "label", **classifier_overrides) -> Pipeline:
+    """The stages to fit on indexed rows: the columns, then their scaled copies, then the classifier."""
+    stages = [ft.assembler("features_raw", columns)]
+    if scaled_copy:
+        stages += [ft.scaler("features_raw", "features_scaled"), ft.combiner()]
+    return Pipeline(stages=[*stages, LogisticRegression(
+        featuresCol="features" if scaled_copy else "features_raw", labelCol=label, **{**CLASSIFIER_PARAMS, **classifier_overrides})])
+
+
 class ClickModel:
     """A fitted click model; see the module documentation for its parts."""
 
@@ -96,15 +106,11 @@ class ClickModel:
         columns = feature_columns(inputs, text)
         vocabulary = ft.build_vocabulary(cleaned, text) if vocabulary is None else vocabulary
         sizes = ft.vocabulary_sizes(vocabulary)
-        indexed = ft.index_categoricals(cleaned, vocabulary, sizes, text).select(*columns, label)
+        weights = {overrides["weightCol"] for overrides in settings if "weightCol" in overrides}
+        indexed = ft.index_categoricals(cleaned, vocabulary, sizes, text).select(*columns, label, *sorted(weights))
         indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
-        stages = [ft.assembler("features_raw", columns)]
-        if scaled_copy:
-            stages += [ft.scaler("features_raw", "features_scaled"), ft.combiner()]
-        features = "features" if scaled_copy else "features_raw"
         try:
-            fitted = [Pipeline(stages=[*stages, LogisticRegression(
-                featuresCol=features, labelCol=label, **{**CLASSIFIER_PARAMS, **overrides})]).fit(indexed) for overrides in settings]
+            fitted = [click_pipeline(columns, scaled_copy, label, **overrides).fit(indexed) for overrides in settings]
         finally:
             indexed.unpersist()
         return [cls(params, dicts, vocabulary, sizes, pipeline, scaled_copy, inputs, text) for pipeline in fitted]
@@ -202,8 +208,12 @@ class ClickModel:
                    PipelineModel.load(f"{folder}/stages"), bool(meta["scaled_copy"]), meta["inputs"], meta["text_features"],
                    folder, meta["notes"])
 
+    def add_table(self, name: str, table: DataFrame) -> None:
+        """Keep a table with this saved version, in place of an earlier one of that name."""
+        write_table(table, f"{self.folder}/tables/{name}")
+
     def saved_table(self, name: str) -> DataFrame:
-        """A table that was saved with this version."""
+        """A table that is kept with this version."""
         return self.vocabulary.sparkSession.read.parquet(f"{self.folder}/tables/{name}")
 
 

@@ -163,6 +163,13 @@ def export_rows(scored: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ end-to-end jobs
 
+def labelled_sides(raw: DataFrame, dicts: cl.Dictionaries) -> tuple[DataFrame, DataFrame, cl.CleaningParams]:
+    """Cleaned training and test rows with encoded labels, and the means fitted on the training rows."""
+    train, test = sp.random_split(raw, SPLIT_WEIGHTS, SPLIT_SEED, key="request_id")
+    params = cl.fit_cleaning_params(train.select("bidfloor", "timestamp"))
+    return *(cl.encode_label(cl.clean_requests(side, dicts, params)) for side in (train, test)), params
+
+
 def train_model(raw: DataFrame, dicts: cl.Dictionaries, path: str) -> DataFrame:
     """Training job on a raw labelled log: keyed 80/20 split, means fitted on the training rows,
     model fitted on the training rows only, holdout evaluation, all saved as one version.
@@ -170,10 +177,7 @@ def train_model(raw: DataFrame, dicts: cl.Dictionaries, path: str) -> DataFrame:
     Returns one summary row.
     """
     spark = raw.sparkSession
-    train_raw, test_raw = sp.random_split(raw, SPLIT_WEIGHTS, SPLIT_SEED, key="request_id")
-    params = cl.fit_cleaning_params(train_raw.select("bidfloor", "timestamp"))
-    train = cl.encode_label(cl.clean_requests(train_raw, dicts, params))
-    test = cl.encode_label(cl.clean_requests(test_raw, dicts, params))
+    train, test, params = labelled_sides(raw, dicts)
     model = ClickModel.fit(train, dicts, params)
 
     pairs = model.score_cleaned(test).select(F.col("margin").alias("score"), "label")
