@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ctrlab.schema import BID_REQUEST_SCHEMA, REQUEST_LINE_SCHEMA
+from ctrlab.schema import BID_REQUEST_SCHEMA, CLICK_LOG_SCHEMA, REQUEST_LINE_SCHEMA
 
 
 def request_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,6 +23,14 @@ def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.parquet(folder)
 
 
+def click_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Reported clicks arriving as Parquet files anywhere under ``folder``."""
+    reader = spark.readStream.schema(CLICK_LOG_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
 def run_to_end(query) -> None:
     """Wait for a query started with ``availableNow`` to finish, re-raising its failure."""
     query.awaitTermination()
