@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ctrlab.functions import cleaners as C
-from ctrlab.functions.lookup import collect_bounded, literal_map, literal_pairs
+from ctrlab.functions.lookup import collect_bounded, literal_map
 from ctrlab.schema import MISSING
 from ctrlab.sources.dictionaries import carrier_names
 
@@ -137,9 +138,15 @@ def _rule_order(code: str) -> tuple:
 
 
 def substring_rules(interest_pairs: list[tuple[str, str]]) -> Column:
-    """Array of (code, label) structs in the historical replacement order."""
+    """The rules in the historical replacement order, those in a row with the same parent together.
+
+    Array of (parent, rules) structs, with rules of (code, label); every code begins with its parent.
+    """
     ordered = sorted(interest_pairs, key=lambda kv: _rule_order(kv[0]))
-    return literal_pairs(ordered, "code", "label")
+    groups = [{"parent": parent, "rules": [{"code": code, "label": label} for code, label in rules]}
+              for parent, rules in groupby(ordered, key=lambda kv: kv[0].partition("-")[0])]
+    return F.from_json(F.lit(json.dumps(groups, ensure_ascii=False)),
+                       "array<struct<parent:string,rules:array<struct<code:string,label:string>>>>")
 
 
 # ---------------------------------------------------------------- single-column operators

@@ -135,3 +135,14 @@ def test_nan_is_not_counted_in_mean(spark):
     params = cl.fit_cleaning_params(df)
     assert params.bidfloor_mean == 4.0 and params.bidfloor_present == 1
     assert not math.isnan(_col(cl.impute_bidfloor(df), "bidfloor")[0])
+
+
+def test_substring_rules_of_a_parent_are_taken_together(spark):
+    pairs = [("IAB2", "Cars"), ("IAB1", "see IAB2"), ("IAB1-6", "Music"), ("IAB10-1", "Pets"), ("other", "IAB1-6")]
+    codes = cl.Dictionaries(pairs, [])
+    groups = spark.range(1).select(codes.interest_rules.alias("rules")).first()["rules"]
+    assert [(group["parent"], len(group["rules"])) for group in groups] == [("IAB1", 2), ("IAB2", 1), ("IAB10", 1), ("other", 1)]
+    texts = ["IAB1-6,IAB2", "IAB10-1", "other,IAB3", "", None]
+    rows = requests_df(spark, [request_row(i, interests=text) for i, text in enumerate(texts)])
+    assert _col(cl.decode_interests(rows, codes, "substring"), "interests") == [
+        "see Cars-6,Cars", "see Cars0-1", "IAB1-6,IAB3", "", "no-value"]
