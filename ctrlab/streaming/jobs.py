@@ -2,9 +2,8 @@
 
 * :func:`clean_stream`   cleans each request with fixed, previously fitted means into an
   append-only Parquet table (file sink: exactly-once through its commit log).
-* :func:`dedupe_stream`  keeps the first received copy of each request id; the set of seen
-  ids lives in the state store (``applyInPandasWithState``), so the state grows with the
-  number of distinct ids, not with the number of rows, and survives restarts.
+* :func:`dedupe_stream`  keeps the first received copy of each request id; the ids seen so far
+  are read from its own table, one column, so they survive restarts and take no memory.
 * :func:`hourly_click_stream` keeps per (UTC hour, exchange) request and click counts on
   event time; late rows update their window (no watermark, so no row is dropped; the state
   holds one entry per hour and exchange).
@@ -14,18 +13,12 @@
 
 from __future__ import annotations
 
-import math
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ctrlab.functions import cleaners as C
 from ctrlab.operators import cleaning as cl
+from ctrlab.operators.dedupe import dedupe_requests
 from ctrlab.operators.model import ClickModel, check_required
 from ctrlab.operators.reports import event_seconds
 from ctrlab.schema import BID_REQUEST_SCHEMA
@@ -49,66 +42,24 @@ def clean_stream(stream: DataFrame, dicts: cl.Dictionaries, params: cl.CleaningP
 
 # ------------------------------------------------------------------ deduplication
 
-_STATE_SCHEMA = "seen boolean"
-
-
-def _order_key(value):
-    """Sort key matching Spark's ascending order: NULL first, NaN after every number."""
-    if value is None:
-        return (0,)
-    if isinstance(value, float):
-        return (1, 1, 0.0) if math.isnan(value) else (1, 0, value)
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
-        items = value.tolist() if hasattr(value, "tolist") else value
-        return (1, tuple(_order_key(None if _is_missing(v) else v) for v in items))
-    return (1, value)
-
-
-def _is_missing(value) -> bool:
-    return value is None or (not isinstance(value, float) and pd.isna(value) is True)
-
-
-def _first_copy_of(double_cols: list[str]):
-    """State function keeping the first received copy of each request id.
+def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str, key: str = "request_id",
+                  once: bool = True):
+    """Start a query that appends the first copy of every request id to ``out_path``.
 
-    ``double_cols`` travel as exact text (Arrow would turn a pandas NaN into NULL); the
-    tie-break reads them back as numbers.
+    The ids seen so far are those of the table at ``out_path``, where each of them has its one row.
+    So they survive restarts, and a batch that is repeated after a failure adds only what is missing.
+    The table must have no other writer.
     """
-    def key_of(record, cols):
-        return tuple(_order_key(float(record[c]) if c in double_cols and record[c] is not None else record[c])
-                     for c in cols)
-
-    def first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if state.exists or not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        earliest = rows[rows["received_at"] == rows["received_at"].min()]
-        if len(earliest) > 1:
-            # Copies that tie on receipt time: the smallest row in column order, NULLs first.
-            records = earliest.astype(object).where(earliest.notna(), None).to_dict("records")
-            cols = list(earliest.columns)
-            best = min(range(len(records)), key=lambda i: key_of(records[i], cols))
-            earliest = earliest.iloc[[best]]
-        state.update((True,))
-        yield earliest
-
-    return first_copy
+    spark = stream.sparkSession
 
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        first = dedupe_requests(batch, key)
+        # Before the first batch there is no table yet, which reads as an empty one.
+        first.limit(0).write.mode("append").parquet(out_path)
+        seen = spark.read.schema(stream.schema).parquet(out_path).select(F.col(key).alias("_seen"))
+        first.join(seen, F.col(key).eqNullSafe(F.col("_seen")), "left_anti").write.mode("append").parquet(out_path)
 
-def dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str, key: str = "request_id",
-                  once: bool = True):
-    """Start a query that appends the first copy of every request id to ``out_path``."""
-    from pyspark.sql import types as T
-    doubles = [f.name for f in stream.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    carried = stream.select(*[F.col(c).cast("string").alias(c) if c in doubles else F.col(c) for c in stream.columns])
-    deduped = carried.groupBy(key).applyInPandasWithState(
-        _first_copy_of(doubles), outputStructType=carried.schema, stateStructType=_STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    restored = deduped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in doubles else F.col(f.name)
-                                for f in stream.schema.fields])
-    writer = restored.writeStream.format("parquet").outputMode("append").option("path", out_path)
-    return _start(writer, checkpoint, once).start()
+    return _start(stream.writeStream.foreachBatch(add_new), checkpoint, once).start()
 
 
 # ------------------------------------------------------------------ hourly counts
@@ -178,7 +129,3 @@ def read_batches(spark: SparkSession, out_path: str, columns: list[str]) -> Data
 
 
 RAW_COLUMNS = [f.name for f in BID_REQUEST_SCHEMA.fields]
-
-# The state function runs in Python workers, which may not have this package installed;
-# ship this module's functions by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -65,6 +65,16 @@ def test_dedupe_stream_equals_batch(spark, tmp_path):
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
 
 
+def test_dedupe_stream_goes_on_from_its_table(spark, tmp_path):
+    rows = _in_receipt_order(_rows())
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _land(spark, rows, landing, 2)
+    for checkpoint in ("first", "lost"):
+        run_to_end(jobs.dedupe_stream(request_stream(spark, landing, 1), out, str(tmp_path / checkpoint)))
+    expected = dd.dedupe_requests(requests_df(spark, rows))
+    assert sorted(map(str, spark.read.parquet(out).collect())) == sorted(map(str, expected.collect()))
+
+
 def test_hourly_counts_update_late_windows(spark, tmp_path):
     rows = _in_receipt_order(_rows())
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
