@@ -78,6 +78,19 @@ def test_vocabulary_ties_and_unseen(spark):
     assert indexed.columns == ["number", "word", "wordindex"]
 
 
+def test_large_vocabulary_part_is_joined_in_two_steps(spark, monkeypatch):
+    words = ["horse"] * 9 + ["mouse"] * 4 + ["bat", "cat", "dog", None]
+    df = spark.createDataFrame(list(enumerate(words)), "request_id int, word string")
+    vocab = ft.build_vocabulary(df.where("word <> 'dog'"), ["word"])
+    expected = ft.index_categoricals(df, vocab, ft.vocabulary_sizes(vocab), ["word"]).collect()
+    monkeypatch.setattr(ft, "BROADCAST_MAX_BYTES", 0)
+    monkeypatch.setattr(ft, "COMMON_VALUES", 2)
+    indexed = ft.index_categoricals(df, vocab, ft.vocabulary_sizes(vocab), ["word"])
+    assert sorted(indexed.collect(), key=str) == sorted(expected, key=str)
+    assert {row["word"]: row["wordindex"] for row in expected} == {
+        "horse": 0.0, "mouse": 1.0, "bat": 2.0, "cat": 3.0, "dog": 4.0, None: 4.0}
+
+
 def test_scaler_divides_by_sample_std(spark):
     from pyspark.ml.linalg import Vectors
     df = spark.createDataFrame([(Vectors.dense([1.0, 5.0]),), (Vectors.dense([3.0, 5.0]),),
