@@ -21,7 +21,7 @@ from ctrlab.operators.reports import event_seconds, utc_hour_of
 from ctrlab.plans.common import dictionaries, output_path
 from ctrlab.plans.ingest import ingest_lines, parsed_scoring_requests
 from ctrlab.schema import FEATURE_COLUMNS, MODEL_INPUTS, TEXT_FEATURES
-from ctrlab.session import checkpointed
+from ctrlab.session import checkpointed, written
 from ctrlab.sources import request_lines as rl
 from ctrlab.sources.sinks import read_csv, write_csv, write_table
 from ctrlab.sources.tables import fingerprint, read_bid_requests, read_request_lines
@@ -68,18 +68,21 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assembled.select("request_id", ft.as_array("features_raw").alias("features"))
 
 
+def _scaled_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assembled features and their scaled copies; rows are indexed once, for fitting and for scaling."""
+    indexed = written(_indexed_all(spark, tables_dir).select("request_id", *FEATURE_COLUMNS))
+    assembled = ft.assembler("features_raw").transform(indexed)
+    return ft.scaler().fit(assembled).transform(assembled)
+
+
 def scale_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assembled features divided by their sample standard deviations over all rows."""
-    assembled = ft.assembler("features_raw").transform(_indexed_all(spark, tables_dir))
-    scaled = ft.scaler().fit(assembled).transform(assembled)
-    return scaled.select("request_id", ft.as_array("features_scaled").alias("standard_features"))
+    return _scaled_all(spark, tables_dir).select("request_id", ft.as_array("features_scaled").alias("standard_features"))
 
 
 def combine_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fourteen raw features followed by their fourteen scaled copies."""
-    assembled = ft.assembler("features_raw").transform(_indexed_all(spark, tables_dir))
-    scaled = ft.scaler().fit(assembled).transform(assembled)
-    return ft.combiner().transform(scaled).select("request_id", ft.as_array("features").alias("features"))
+    return ft.combiner().transform(_scaled_all(spark, tables_dir)).select("request_id", ft.as_array("features").alias("features"))
 
 
 # ------------------------------------------------------------------ model on the training side
