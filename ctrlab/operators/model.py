@@ -24,12 +24,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from ctrlab.operators import cleaning as cl
 from ctrlab.operators import features as ft
 from ctrlab.schema import FEATURE_COLUMNS, MODEL_INPUTS, TEXT_FEATURES
-from ctrlab.session import run_tag
+from ctrlab.session import run_tag, written
 from ctrlab.sources.sinks import write_table
 
 #: Classifier settings: at most 10 iterations, tolerance 0.01, no regularisation,
@@ -79,6 +78,8 @@ class ClickModel:
         #: Where the model was loaded from, and what was noted when it was saved.
         self.folder = folder
         self.notes = notes or {}
+        #: The indexed rows it was fitted on; only a model fitted in this session has them.
+        self.training_rows: DataFrame | None = None
 
     @property
     def feature_names(self) -> list[str]:
@@ -107,13 +108,12 @@ class ClickModel:
         vocabulary = ft.build_vocabulary(cleaned, text) if vocabulary is None else vocabulary
         sizes = ft.vocabulary_sizes(vocabulary)
         weights = {overrides["weightCol"] for overrides in settings if "weightCol" in overrides}
-        indexed = ft.index_categoricals(cleaned, vocabulary, sizes, text).select(*columns, label, *sorted(weights))
-        indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fitted = [click_pipeline(columns, scaled_copy, label, **overrides).fit(indexed) for overrides in settings]
-        finally:
-            indexed.unpersist()
-        return [cls(params, dicts, vocabulary, sizes, pipeline, scaled_copy, inputs, text) for pipeline in fitted]
+        indexed = written(ft.index_categoricals(cleaned, vocabulary, sizes, text).select(*columns, label, *sorted(weights)))
+        fitted = [click_pipeline(columns, scaled_copy, label, **overrides).fit(indexed) for overrides in settings]
+        models = [cls(params, dicts, vocabulary, sizes, pipeline, scaled_copy, inputs, text) for pipeline in fitted]
+        for model in models:
+            model.training_rows = indexed
+        return models
 
     # ------------------------------------------------------------ scoring
 
@@ -121,17 +121,23 @@ class ClickModel:
     def classifier(self):
         return self.stages.stages[-1]
 
+    def index(self, cleaned: DataFrame) -> DataFrame:
+        """Cleaned rows with the index columns; models with the same vocabulary index alike."""
+        return ft.index_categoricals(cleaned, self.vocabulary, self.sizes, self.text_features)
+
     def features_of(self, cleaned: DataFrame) -> DataFrame:
         """Cleaned rows with the index columns and the assembled vectors (no scoring)."""
-        indexed = ft.index_categoricals(cleaned, self.vocabulary, self.sizes, self.text_features)
-        return PipelineModel(stages=self.stages.stages[:-1]).transform(indexed)
+        return PipelineModel(stages=self.stages.stages[:-1]).transform(self.index(cleaned))
 
     def score_cleaned(self, cleaned: DataFrame) -> DataFrame:
         """Cleaned rows plus ``margin``, ``probability`` (of a click) and ``prediction``."""
-        scored = self.stages.transform(ft.index_categoricals(cleaned, self.vocabulary, self.sizes, self.text_features))
+        return self.score_indexed(self.index(cleaned), cleaned.columns)
+
+    def score_indexed(self, indexed: DataFrame, keep: list[str]) -> DataFrame:
+        """The columns ``keep`` of rows from :meth:`index`, with the columns that scoring adds."""
+        scored = self.stages.transform(indexed)
         margin = vector_to_array(F.col("rawPrediction"))[1]
         prob = vector_to_array(F.col("probability"))[1]
-        keep = [c for c in cleaned.columns]
         return scored.select(*keep, margin.alias("margin"), prob.alias("probability"),
                              F.col("prediction").cast("double").alias("prediction"))
 

@@ -93,14 +93,14 @@ def _labelled_split(spark: SparkSession, tables_dir: str, params: cl.CleaningPar
     return sp.random_split(cleaned, SPLIT_WEIGHTS, SPLIT_SEED, key="request_id")
 
 
-def _fit_and_save(spark: SparkSession, tables_dir: str) -> tuple[ClickModel, DataFrame]:
+def _fit_and_save(spark: SparkSession, tables_dir: str) -> ClickModel:
     """Fit on the training side, cleaned with the means of the whole log, and save the model."""
     params = cl.fit_cleaning_params(read_bid_requests(spark, tables_dir).select("bidfloor", "timestamp"))
     train = _labelled_split(spark, tables_dir, params)[0]
     model = ClickModel.fit(train, dictionaries(spark, tables_dir), params)
     model.save(model_path(spark, tables_dir, "fit_click_model"),
                notes={"tables": fingerprint(spark, tables_dir, *TRAINING_TABLES)})
-    return model, train
+    return model
 
 
 def _fitted_model(spark: SparkSession, tables_dir: str) -> ClickModel:
@@ -111,17 +111,17 @@ def _fitted_model(spark: SparkSession, tables_dir: str) -> ClickModel:
     try:
         model = ClickModel.load(spark, model_path(spark, tables_dir, "fit_click_model"))
     except ModelNotFoundError:
-        return _fit_and_save(spark, tables_dir)[0]
+        return _fit_and_save(spark, tables_dir)
     same = model.notes.get("tables") == fingerprint(spark, tables_dir, *TRAINING_TABLES)
-    return model if same else _fit_and_save(spark, tables_dir)[0]
+    return model if same else _fit_and_save(spark, tables_dir)
 
 
 def fit_click_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the model on the training side of the cleaned log; report rows, width and training AUC."""
-    model, train = _fit_and_save(spark, tables_dir)
-    scored = model.score_cleaned(train)
+    model = _fit_and_save(spark, tables_dir)
+    scored = model.score_indexed(model.training_rows, ["label"])
     auc = mt.area_under_roc(scored.select(F.col("margin").alias("score"), "label")).first()["auc"]
-    rows = train.count()
+    rows = model.training_rows.count()
     return spark.createDataFrame([(rows, len(model.feature_names), auc)],
                                  "train_rows bigint, n_features int, train_auc double")
 
