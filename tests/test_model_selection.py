@@ -59,13 +59,17 @@ def test_backtest_never_looks_ahead(spark, log):
     assert one_week.count() == 0
 
 
-def test_tuning_chooses_the_best_mean_area(spark, log):
+def test_tuning_chooses_the_best_mean_area(spark, log, monkeypatch):
+    passes, index = [], ft.index_categoricals
+    monkeypatch.setattr(ft, "index_categoricals", lambda *args, **kwargs: passes.append(1) or index(*args, **kwargs))
     rows = model_selection.tune(log.where("request_id % 5 != 0"), log.where("request_id % 5 = 0"), dictionaries()).collect()
     assert [(row.reg_param, row.elastic_net) for row in rows] == list(model_selection.SETTINGS)
     chosen = [row for row in rows if row.chosen]
     assert len(chosen) == 1 and chosen[0].mean_auc == max(row.mean_auc for row in rows)
     assert [row.test_auc is not None for row in rows] == [row.chosen for row in rows]
     assert chosen[0].test_auc > 0.7
+    # Two for each fold, whose rows are indexed once for all settings, and two for the chosen one.
+    assert len(passes) == 2 * model_selection.FOLDS + 2
 
 
 def test_a_worse_model_is_not_kept(spark, log, tmp_path):
