@@ -173,7 +173,7 @@ class ClickModel:
             .write.parquet(f"{folder}/dictionaries/interests")
         spark.createDataFrame(self.dicts.carrier_pairs, "code string, name string") \
             .write.parquet(f"{folder}/dictionaries/carriers")
-        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        self.vocabulary.write.option("compression", "zstd").parquet(f"{folder}/vocabulary")
         self.stages.write().save(f"{folder}/stages")
         for name, table in (tables or {}).items():
             table.write.parquet(f"{folder}/tables/{name}")

@@ -91,6 +91,25 @@ def test_large_vocabulary_part_is_joined_in_two_steps(spark, monkeypatch):
         "horse": 0.0, "mouse": 1.0, "bat": 2.0, "cat": 3.0, "dog": 4.0, None: 4.0}
 
 
+def test_rows_of_a_common_value_are_spread_in_a_shuffle_join(spark, monkeypatch):
+    words = ["horse"] * 4000 + [f"word {k}" for k in range(400)]
+    df = spark.createDataFrame(list(enumerate(words)), "request_id int, word string")
+    vocab = ft.build_vocabulary(df, ["word"])
+    monkeypatch.setattr(ft, "BROADCAST_MAX_BYTES", 0)
+    monkeypatch.setattr(ft, "COMMON_VALUES", 1)
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        indexed = ft.index_categoricals(df, vocab, ft.vocabulary_sizes(vocab), ["word"])
+        rows = [row["count"] for row in indexed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(rows) == len(words) and max(rows) < len(words) / 2
+
+
 def test_scaler_divides_by_sample_std(spark):
     from pyspark.ml.linalg import Vectors
     df = spark.createDataFrame([(Vectors.dense([1.0, 5.0]),), (Vectors.dense([3.0, 5.0]),),
