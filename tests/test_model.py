@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 
 from ctrlab.operators import metrics as mt
-from ctrlab.operators.model import ClickModel, ModelNotFoundError
+from ctrlab.operators.model import ClickModel, ModelNotFoundError, feature_names, fit_stages
 from ctrlab.operators import features as ft
 from ctrlab.plans.common import dictionaries
 from ctrlab.plans.modeling import (TRAINING_TABLES, model_coefficients, prediction_table, score_drift_by_hour, score_requests,
@@ -110,6 +110,16 @@ def test_rows_of_a_common_value_are_spread_in_a_shuffle_join(spark, monkeypatch)
     assert sum(rows) == len(words) and max(rows) < len(words) / 2
 
 
+def test_classifier_learns_from_the_vectors_of_the_stages(spark):
+    rows = spark.createDataFrame([(float(k % 2), 0.1 * k, 7.0, k / 3) for k in range(40)], "label double, a double, b double, c double")
+    columns = ["a", "b", "c"]
+    stages = fit_stages(rows, columns, [{}])[0]
+    made = stages.transform(rows).select(ft.as_array("features").alias("v")).collect()
+    vectors = ft.assembler("features", feature_names(columns=columns)).transform(
+        rows.select("*", *ft.scaled_copies(stages.stages[1], columns)))
+    assert [row.v for row in vectors.select(ft.as_array("features").alias("v")).collect()] == [row.v for row in made]
+
+
 def test_scaler_divides_by_sample_std(spark):
     from pyspark.ml.linalg import Vectors
     df = spark.createDataFrame([(Vectors.dense([1.0, 5.0]),), (Vectors.dense([3.0, 5.0]),),

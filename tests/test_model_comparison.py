@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from ctrlab.operators import features as ft
 from ctrlab.operators.calibration import calibration_table, fit_steps
 from ctrlab.operators.model import ClickModel
 from ctrlab.plans import model_comparison
@@ -76,6 +77,13 @@ def test_the_deciding_input_ranks_first(spark, log):
     assert rows["media"].gain == pytest.approx(0, abs=0.02) and len({row.test_auc for row in rows.values()}) == 1
 
 
+def test_inputs_are_scaled_once_for_all_models(spark, log, monkeypatch):
+    fits, scaler = [], ft.scaler
+    monkeypatch.setattr(ft, "scaler", lambda *args: fits.append(1) or scaler(*args))
+    model_comparison.rank_inputs(log.limit(200), dictionaries()).collect()
+    assert len(fits) == 1
+
+
 def test_correction_stays_with_its_version(spark, log, tmp_path):
     train_model(log, dictionaries(), str(tmp_path))
     model = ClickModel.load(spark, str(tmp_path))
