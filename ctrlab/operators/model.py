@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ctrlab.operators import cleaning as cl
 from ctrlab.operators import features as ft
 from ctrlab.schema import FEATURE_COLUMNS, MODEL_INPUTS, TEXT_FEATURES
-from ctrlab.session import run_tag, written
+from ctrlab.session import run_tag, small_splits, written
 from ctrlab.sources.sinks import write_table
 
 #: Classifier settings: at most 10 iterations, tolerance 0.01, no regularisation,
@@ -122,7 +122,8 @@ class ClickModel:
         sizes = ft.vocabulary_sizes(vocabulary)
         weights = {overrides["weightCol"] for overrides in settings if "weightCol" in overrides}
         indexed = written(ft.index_categoricals(cleaned, vocabulary, sizes, text).select(*columns, label, *sorted(weights)))
-        fitted = fit_stages(indexed, columns, settings, scaled_copy, label)
+        with small_splits(indexed.sparkSession):
+            fitted = fit_stages(indexed, columns, settings, scaled_copy, label)
         models = [cls(params, dicts, vocabulary, sizes, pipeline, scaled_copy, inputs, text) for pipeline in fitted]
         for model in models:
             model.training_rows = indexed

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 
 from ctrlab.operators import metrics as mt
+from ctrlab import session
+from ctrlab.operators import cleaning as cl
+from ctrlab.operators import model as click_model
 from ctrlab.operators.model import ClickModel, ModelNotFoundError, feature_names, fit_stages
 from ctrlab.operators import features as ft
 from ctrlab.plans.common import dictionaries
@@ -120,6 +123,22 @@ def test_classifier_learns_from_the_vectors_of_the_stages(spark):
     assert [row.v for row in vectors.select(ft.as_array("features").alias("v")).collect()] == [row.v for row in made]
 
 
+def test_training_reads_its_rows_in_small_splits(spark, monkeypatch, tmp_path):
+    path = str(tmp_path / "numbers")
+    spark.range(50_000).coalesce(1).write.parquet(path)
+    monkeypatch.setattr(session, "SMALL_SPLIT_BYTES", 20_000)
+    seen = []
+
+    def fit(rows, *args):
+        seen.append(spark.read.parquet(path).rdd.getNumPartitions())
+        return fit_stages(rows, *args)
+
+    monkeypatch.setattr(click_model, "fit_stages", fit)
+    df = spark.createDataFrame([(k, float(k % 2), f"w{k % 3}") for k in range(20)], "number int, label double, word string")
+    ClickModel.fit(df, cl.Dictionaries([], []), cl.CleaningParams(), inputs=["number", "word"])
+    assert seen[0] > 1 == spark.read.parquet(path).rdd.getNumPartitions()
+
+
 def test_scaler_divides_by_sample_std(spark):
     from pyspark.ml.linalg import Vectors
     df = spark.createDataFrame([(Vectors.dense([1.0, 5.0]),), (Vectors.dense([3.0, 5.0]),),
